@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.functions.parsing import DECIMAL_PATTERN, date_or_null
+from fieldbook.functions.parsing import DECIMAL_PATTERN, date_or_null, split_csv_fields
 from fieldbook.operators.climate import TEMPERATURE_ELEMENTS
+from fieldbook.operators.forest import MIN_FIELDS, has_bad_feature, presence_label
+from fieldbook.sources.checklists import is_header
 
 
 def _value_ok() -> Column:
@@ -48,3 +50,22 @@ def observation_file_report(observations: DataFrame) -> DataFrame:
         F.count_if(usable).alias("n_usable"),
         F.count_if(dated).alias("n_dated"),
         F.min("loaded_at").alias("first_loaded_at"))
+
+
+def checklist_file_report(lines: DataFrame, source: str, all_unlabelled: bool = False) -> DataFrame:
+    """Per checklist file: lines, header lines, records, short, malformed and unlabelled records.
+
+    ``all_unlabelled`` counts every record as unlabelled (files to be scored).
+    """
+    rows = lines.select("file_name", split_csv_fields("line").alias("fields"))
+    fields = F.col("fields")
+    record = ~is_header(fields)
+    no_label = record if all_unlabelled else record & presence_label(fields).isNull()
+    return rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(~record).alias("n_headers"),
+        F.count_if(record).alias("n_records"),
+        F.count_if(record & (F.size(fields) < MIN_FIELDS)).alias("n_short"),
+        F.count_if(record & has_bad_feature(fields)).alias("n_bad_feature"),
+        F.count_if(no_label).alias("n_no_label"),
+    ).select(F.lit(source).alias("source"), "*")
