@@ -9,22 +9,25 @@ The default ``d = 0.15`` gives links weight 0.15 and the random jump 0.85;
 ``d = 0.85`` is the conventional choice.  ``dangling="drop"`` sets m = 0, so
 the rank of nodes without links is lost each round.
 
-Physical layout.  The graph is stored once as
+Physical layout.  The graph is built once as
 
 * ``nodes`` (page, out_degree), hash-partitioned by page, and
 * ``edges`` (src, dst, weight), hash-partitioned by src with the same count,
-  where ``weight`` counts how often ``dst`` appears in ``src``'s merged list,
-
-both checkpointed to the shared folder.  Each round's state (page,
-out_degree, rank) keeps the nodes' partitioning, so joining it to the edges
-and joining the summed inflow back are partition-local; the only exchange
-per round is the inflow aggregate, which is combined map-side first, so hub
+  where ``weight`` counts how often ``dst`` appears in ``src``'s merged list.
+
+Both are first checkpointed to the shared folder (cutting the lineage back
+to markup parsing, so a lost executor never re-parses pages), then
+repartitioned once and persisted, which keeps their partitioning visible to
+the planner.  A round then moves only small data: the senders' shares
+(one row per node with links) are shuffled to the edges' partitions, the
+contributions are summed per target with a map-side partial aggregate (hub
 pages that receive a large share of all links arrive as one partial sum per
-partition.  Out-degree is bounded by one page's markup, so partitioning the
-edges by source does not concentrate a hot key.  Every round is
-checkpointed, which cuts the lineage (a round reads the previous state
-twice) and survives executor loss; only scalars (N, m, totals) reach the
-driver.
+partition), and the new ranks are the nodes joined with that inflow, which
+is already partitioned by page.  The edges, the largest table, never move
+after the build.  Out-degree is bounded by one page's markup, so
+partitioning the edges by source does not concentrate a hot key.  Every
+round's state is checkpointed, which cuts the lineage and survives executor
+loss; only scalars (N, m, totals) reach the driver.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +52,11 @@ class LinkGraph:
     n_nodes: int
     partitions: int
 
+    def release(self) -> None:
+        """Drop the persisted tables once no result depends on them lazily."""
+        self.nodes.unpersist()
+        self.edges.unpersist()
+
 
 @dataclass
 class RoundStats:
@@ -75,11 +84,17 @@ def build_link_graph(adjacency: DataFrame, include_targets: bool = True,
         names = names.unionByName(edges.select(F.col("dst").alias("page")))
     nodes = (names.distinct()
              .join(degree.withColumnRenamed("src", "page"), "page", "left")
-             .select("page", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"))
-             .repartition(parts, "page")
-             .checkpoint(eager=True))
-    edges = edges.repartition(parts, "src").checkpoint(eager=True)
-    return LinkGraph(nodes, edges, nodes.count(), parts)
+             .select("page", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree")))
+    return stored_graph(nodes.checkpoint(eager=True), edges.checkpoint(eager=True), parts)
+
+
+def stored_graph(nodes: DataFrame, edges: DataFrame, partitions: int) -> LinkGraph:
+    """Lay out materialized node and edge tables for ranking: partitioned and persisted."""
+    nodes = nodes.repartition(partitions, "page").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = edges.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    n = nodes.count()
+    edges.count()
+    return LinkGraph(nodes, edges, n, partitions)
 
 
 def initial_state(graph: LinkGraph) -> DataFrame:
@@ -111,7 +126,7 @@ def rank_step(graph: LinkGraph, state: DataFrame, damping: float = DEFAULT_DAMPI
     jump = (1.0 - damping) / n
     spread = damping * dangling_mass / n
     inflow = rank_inflow(graph, state)
-    return (state.join(inflow, "page", "left")
+    return (graph.nodes.join(inflow, "page", "left")
             .select("page", "out_degree",
                     (F.lit(jump + spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                     .alias("rank")))

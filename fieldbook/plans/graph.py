@@ -43,6 +43,15 @@ def _ranks(state: DataFrame) -> DataFrame:
     return state.select("page", "rank")
 
 
+def _ranked(spark: SparkSession, data_dir: str, include_targets: bool = True,
+            **options) -> tuple[DataFrame, list[r.RoundStats]]:
+    """Rank the stored dump; the final state is checkpointed, so the graph is released."""
+    graph = _graph(spark, data_dir, include_targets)
+    state, stats = r.pagerank(graph, **options)
+    graph.release()
+    return state, stats
+
+
 # ------------------------------------------------------------ records and links
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,32 +150,31 @@ def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One round from the starting ranks, d = 0.15, dangling rank shared evenly."""
-    graph = _graph(spark, data_dir)
-    state, _ = r.pagerank(graph, iterations=1)
+    state, _ = _ranked(spark, data_dir, iterations=1)
     return _ranks(state)
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds with d = 0.15 and dangling rank shared evenly."""
-    state, _ = r.pagerank(_graph(spark, data_dir))
+    state, _ = _ranked(spark, data_dir)
     return _ranks(state)
 
 
 def pagerank_drop_dangling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds where the rank of nodes without links is lost."""
-    state, _ = r.pagerank(_graph(spark, data_dir), dangling=r.DROP)
+    state, _ = _ranked(spark, data_dir, dangling=r.DROP)
     return _ranks(state)
 
 
 def pagerank_crawled_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds over crawled pages only; shares to other targets and dangling rank vanish."""
-    state, _ = r.pagerank(_graph(spark, data_dir, include_targets=False), dangling=r.DROP)
+    state, _ = _ranked(spark, data_dir, include_targets=False, dangling=r.DROP)
     return _ranks(state)
 
 
 def pagerank_conventional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds with the conventional link weight 0.85."""
-    state, _ = r.pagerank(_graph(spark, data_dir), damping=0.85)
+    state, _ = _ranked(spark, data_dir, damping=0.85)
     return _ranks(state)
 
 
@@ -176,8 +184,8 @@ MAX_ROUNDS = 200
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds repeated until the summed absolute change is below 1e-12 (at most 200)."""
-    state, stats = r.pagerank(_graph(spark, data_dir), iterations=MAX_ROUNDS,
-                              tolerance=CONVERGENCE_TOLERANCE)
+    state, stats = _ranked(spark, data_dir, iterations=MAX_ROUNDS,
+                           tolerance=CONVERGENCE_TOLERANCE)
     return _ranks(state).withColumn("rounds", F.lit(stats[-1].round).cast("int"))
 
 
@@ -188,6 +196,7 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     for variant in (r.REDISTRIBUTE, r.DROP):
         _, stats = r.pagerank(graph, dangling=variant)
         rows += [(variant, s.round, s.total_rank, s.dangling_mass) for s in stats]
+    graph.release()
     return spark.createDataFrame(
         rows, "variant string, round int, total_rank double, dangling_mass double")
 
@@ -211,7 +220,9 @@ def rank_state_text(spark: SparkSession, data_dir: str, output: str | None = Non
     """'page<TAB>[a, b]: rank' lines after ten rounds, written as text and read back."""
     out = output or new_run_dir(spark, "rank_state_text") + "/lines"
     adjacency = _adjacency(spark, data_dir)
-    state, _ = r.pagerank(_graph_from(adjacency))
+    graph = _graph_from(adjacency)
+    state, _ = r.pagerank(graph)
+    graph.release()
     write_rank_state(state.select("page", "rank").join(g.graph_nodes(adjacency), "page"), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
@@ -281,6 +292,7 @@ def run_pagerank_job(page_lines: DataFrame, output: str, k: int = TOP_K,
     adjacency = g.page_adjacency(g.parse_records(split_page_records(page_lines)))
     graph = _graph_from(adjacency, include_targets=(nodes == "all"))
     state, _ = r.pagerank(graph, iterations=iterations, damping=damping, dangling=dangling)
+    graph.release()
     top = r.top_pages(state, k)
     lines = text.top_colon_lines(top) if style == "colon" else text.top_tuple_lines(top)
     text.write_lines(lines.coalesce(1).sortWithinPartitions("position"), output)

@@ -32,10 +32,8 @@ def _load_or_build_graph(page_lines: DataFrame, work_dir: str) -> r.LinkGraph:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if workspace.exists(spark, marker):
         saved = json.loads(workspace.read_marker(spark, marker))
-        nodes = spark.read.parquet(saved["nodes"]).repartition(parts, "page")
-        edges = spark.read.parquet(saved["edges"]).repartition(parts, "src")
-        return r.LinkGraph(nodes.checkpoint(eager=True), edges.checkpoint(eager=True),
-                           int(saved["n_nodes"]), parts)
+        return r.stored_graph(spark.read.parquet(saved["nodes"]),
+                              spark.read.parquet(saved["edges"]), parts)
     workspace.checkpoint_root(spark)
     graph = r.build_link_graph(g.page_adjacency(g.parse_records(page_records(page_lines))))
     tag = uuid.uuid4().hex[:12]
