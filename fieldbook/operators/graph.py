@@ -76,24 +76,33 @@ def graph_nodes(adjacency: DataFrame) -> DataFrame:
 
 
 def missing_pages(adjacency: DataFrame) -> DataFrame:
-    """(page, n_sources, n_links) per link target without a page record."""
-    pairs = adjacency.select("page", F.explode("links").alias("target"))
+    """(page, n_sources, n_links) per link target without a page record.
+
+    Links are first counted per (target, source) pair, which spreads a
+    heavily linked target over many tasks; the per-target figures are then
+    plain sums and counts, combined map-side before their shuffle.
+    """
+    pairs = (adjacency.select("page", F.explode("links").alias("target"))
+             .groupBy("target", "page").agg(F.count(F.lit(1)).alias("n")))
     missing = pairs.join(adjacency.select(F.col("page").alias("target")), "target", "left_anti")
     return missing.groupBy("target").agg(
-        F.countDistinct("page").alias("n_sources"),
-        F.count(F.lit(1)).alias("n_links")).withColumnRenamed("target", "page")
+        F.count(F.lit(1)).alias("n_sources"),
+        F.sum("n").cast("bigint").alias("n_links")).withColumnRenamed("target", "page")
 
 
 def repeated_page_records(records: DataFrame) -> DataFrame:
     """(page, n_records, n_distinct_html) for names on two or more records.
 
     Markup is compared by its SHA-256 digest, so only 64 hex characters per
-    record cross the shuffle instead of whole pages.
+    record cross the shuffle instead of whole pages.  Records are counted per
+    (page, digest) first, so a name repeated on very many lines is spread
+    over tasks by its digests; the per-name figures are then sums and counts.
     """
     return (records.select("page", F.sha2("html", 256).alias("digest"))
+            .groupBy("page", "digest").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("page")
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.countDistinct("digest").alias("n_distinct_html"))
+            .agg(F.sum("n").cast("bigint").alias("n_records"),
+                 F.count(F.lit(1)).alias("n_distinct_html"))
             .where(F.col("n_records") >= 2))
 
 
