@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.parsing import DECIMAL_PATTERN
+from fieldbook.sources.checklists import line_field
 
 LABEL_FIELD = 26
 PRESENCE_THRESHOLD = 1.0
@@ -44,6 +45,12 @@ MAX_DEPTH = 17
 MAX_BINS = 125
 SEED = 42
 
+# Execution settings of the forest (not model parameters): memory for the
+# per-node statistics of one pass, so more nodes are split per pass over the
+# data, and node ids cached with the data instead of re-walking the trees.
+MAX_MEMORY_MB = 1024
+CACHE_NODE_IDS = True
+
 # Keyed split: first four hex digits of md5('<seed>:<id>') below this bound.
 SPLIT_SEED = 42
 SPLIT_BOUND = "cccd"
@@ -58,11 +65,17 @@ def presence_label(fields: Column, index: int = LABEL_FIELD,
                   F.when(f.try_cast("double") > F.lit(threshold), 1.0).otherwise(0.0)))
 
 
-def feature_values(fields: Column, indexes=FEATURE_FIELDS) -> Column:
-    """array<double> of the feature fields; '?' is 0.0, other text NULL."""
+def feature_values(fields: Column, indexes=FEATURE_FIELDS, validated: bool = False) -> Column:
+    """array<double> of the feature fields; '?' is 0.0, other non-decimal text NULL.
+
+    ``validated`` skips the decimal test for fields already checked by
+    ``record_problem``.
+    """
     def value(i):
         f = F.get(fields, i)
-        return F.when(f == UNKNOWN, F.lit(0.0)).when(f.rlike(DECIMAL_PATTERN), f.try_cast("double"))
+        number = f.try_cast("double")
+        return F.when(f == UNKNOWN, F.lit(0.0)).otherwise(
+            number if validated else F.when(f.rlike(DECIMAL_PATTERN), number))
     return F.array(*[value(i) for i in indexes])
 
 
@@ -86,7 +99,7 @@ def checked_features(id_col: Column, fields: Column) -> Column:
                        F.lit(": fewer than 1015 fields or a non-numeric feature (" ),
                        problem, F.lit(")"))
     return F.when(problem.isNotNull(), F.raise_error(message).cast("array<double>")) \
-        .otherwise(feature_values(fields))
+        .otherwise(feature_values(fields, validated=True))
 
 
 def feature_metadata() -> dict:
@@ -112,9 +125,14 @@ def checklist_features(records: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def labelled_points(records: DataFrame, threshold: float = PRESENCE_THRESHOLD) -> DataFrame:
-    """(id, label, features vector) for records with a label."""
-    return (records.select("id", presence_label(F.col("fields"), threshold=threshold).alias("label"),
-                           "fields")
+    """(id, label, features vector) for records with a label.
+
+    The label is read from the raw line with one regular expression, so the
+    pushed-down "has a label" filter does not split the line again.
+    """
+    label_text = F.array(line_field(F.col("line"), LABEL_FIELD))
+    return (records.select("id", presence_label(label_text, index=0, threshold=threshold)
+                           .alias("label"), "fields")
             .where(F.col("label").isNotNull())
             .select("id", "label",
                     feature_vector(checked_features(F.col("id"), F.col("fields")))))
@@ -132,11 +150,13 @@ def in_training(id_col: Column, seed: int = SPLIT_SEED, bound: str = SPLIT_BOUND
 
 
 def train_forest(train: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                 max_bins: int = MAX_BINS, seed: int = SEED) -> RandomForestClassificationModel:
+                 max_bins: int = MAX_BINS, seed: int = SEED,
+                 max_memory_mb: int = MAX_MEMORY_MB) -> RandomForestClassificationModel:
     """Two-class random forest with Gini impurity and the default feature-subset rule."""
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
-        maxBins=max_bins, impurity="gini", featureSubsetStrategy="auto", seed=seed)
+        maxBins=max_bins, impurity="gini", featureSubsetStrategy="auto", seed=seed,
+        maxMemoryInMB=max_memory_mb, cacheNodeIds=CACHE_NODE_IDS)
     return forest.fit(train)
 
 

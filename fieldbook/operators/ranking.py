@@ -27,7 +27,9 @@ is already partitioned by page.  The edges, the largest table, never move
 after the build.  Out-degree is bounded by one page's markup, so
 partitioning the edges by source does not concentrate a hot key.  Every
 round's state is checkpointed, which cuts the lineage and survives executor
-loss; only scalars (N, m, totals) reach the driver.
+loss; only scalars (N, m, totals) reach the driver, and the round's total
+and dangling rank are observed while the round is written, not in a
+separate pass.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 DEFAULT_DAMPING = 0.15
@@ -77,15 +81,17 @@ def build_link_graph(adjacency: DataFrame, include_targets: bool = True,
     spark = adjacency.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = adjacency.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
-    edges = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    # the only step that needs the parsed links: materialize it once
+    edges = (pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+             .checkpoint(eager=True))
     degree = edges.groupBy("src").agg(F.sum("weight").alias("out_degree"))
-    names = adjacency.select("page")
+    names = adjacency.select("page")  # page names only: the markup parser is pruned away
     if include_targets:
         names = names.unionByName(edges.select(F.col("dst").alias("page")))
     nodes = (names.distinct()
              .join(degree.withColumnRenamed("src", "page"), "page", "left")
              .select("page", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree")))
-    return stored_graph(nodes.checkpoint(eager=True), edges.checkpoint(eager=True), parts)
+    return stored_graph(nodes.checkpoint(eager=True), edges, parts)
 
 
 def stored_graph(nodes: DataFrame, edges: DataFrame, partitions: int) -> LinkGraph:
@@ -159,9 +165,15 @@ def pagerank(graph: LinkGraph, iterations: int = DEFAULT_ITERATIONS,
         return current, stats
     for k in range(first_round, iterations + 1):
         m = mass if dangling == REDISTRIBUTE else 0.0
-        nxt = materialize(k, rank_step(graph, current, damping, m))
+        figures = Observation(f"rank-round-{k}-{uuid.uuid4().hex[:8]}")
+        plan = rank_step(graph, current, damping, m).observe(
+            figures, F.sum("rank").alias("total"),
+            F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling"))
+        nxt = materialize(k, plan)
         if tolerance is None:
-            total, mass = state_figures(nxt)
+            # the figures were gathered while the round was written: no extra pass
+            seen = figures.get
+            total, mass = float(seen["total"] or 0.0), float(seen["dangling"] or 0.0)
             change = None
         else:
             row = (nxt.alias("n").join(current.alias("c"), "page")

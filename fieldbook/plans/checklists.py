@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators import forest, quality
 from fieldbook.operators.numbering import with_row_numbers
+from fieldbook.operators.parallelism import spread
 from fieldbook.plans.workspace import checkpoint_root, new_run_dir
 from fieldbook.sinks import text
 from fieldbook.sources.checklists import checklist_records as split_records
@@ -30,7 +31,7 @@ def _records(spark: SparkSession, data_dir: str, table: str = CHECKLIST_LINES) -
 
 def checklist_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, fields) per non-header checklist line."""
-    return _records(spark, data_dir)
+    return _records(spark, data_dir).select("id", "fields")
 
 
 def presence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +97,13 @@ def fit_forest(lines: DataFrame, model_path: str) -> TrainedForest:
 
     The labelled points are checkpointed once, so the forest's passes and
     the validation scoring read materialized features instead of splitting
-    thousand-field lines again.  The model is saved to ``model_path``.
+    thousand-field lines again; a small input is first spread over the
+    cluster's cores (see ``parallelism.spread``).  The model is saved to
+    ``model_path``.
     """
-    checkpoint_root(lines.sparkSession)
-    points = (forest.labelled_points(split_records(lines))
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    points = (forest.labelled_points(split_records(spread(lines)))
               .withColumn("is_train", forest.in_training(F.col("id")))
               .checkpoint(eager=True))
     train = points.where("is_train").drop("is_train")
@@ -156,7 +160,7 @@ def run_predict_job(model_path: str, lines: DataFrame, output: str) -> DataFrame
     """
     checkpoint_root(lines.sparkSession)
     model = RandomForestClassificationModel.load(model_path)
-    points = forest.scoring_points(split_records(lines))
+    points = forest.scoring_points(split_records(spread(lines)))
     predictions = forest.hard_vote(model, points).checkpoint(eager=True)
     text.write_lines_after_header(text.PREDICTION_HEADER, text.prediction_lines(predictions),
                                   output)

@@ -34,6 +34,12 @@ def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.page_adjacency(_parsed(spark, data_dir))
 
 
+def _stored_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-record adjacency parsed once and checkpointed, for results that read it twice."""
+    checkpoint_root(spark)
+    return _adjacency(spark, data_dir).checkpoint(eager=True)
+
+
 def _graph(spark: SparkSession, data_dir: str, include_targets: bool = True) -> r.LinkGraph:
     checkpoint_root(spark)
     return r.build_link_graph(_adjacency(spark, data_dir), include_targets=include_targets)
@@ -86,7 +92,7 @@ def merged_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete node table (page, links)."""
-    return g.graph_nodes(_adjacency(spark, data_dir))
+    return g.graph_nodes(_stored_adjacency(spark, data_dir))
 
 
 def node_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +107,7 @@ def approx_node_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of graph size and shape figures."""
-    records = _records(spark, data_dir)
-    return g.graph_summary(records, g.page_adjacency(g.parse_records(records)))
+    return g.graph_summary(_records(spark, data_dir), _stored_adjacency(spark, data_dir))
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +224,7 @@ def top_pages_tuple_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_state_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """'page<TAB>[a, b]: rank' lines after ten rounds, written as text and read back."""
     out = output or new_run_dir(spark, "rank_state_text") + "/lines"
-    adjacency = _adjacency(spark, data_dir)
+    adjacency = _stored_adjacency(spark, data_dir)
     graph = _graph_from(adjacency)
     state, _ = r.pagerank(graph)
     graph.release()
@@ -290,6 +295,9 @@ def run_pagerank_job(page_lines: DataFrame, output: str, k: int = TOP_K,
     rank state are written too when their paths are given.
     """
     adjacency = g.page_adjacency(g.parse_records(split_page_records(page_lines)))
+    if adjacency_output or rank_state_output:
+        checkpoint_root(page_lines.sparkSession)
+        adjacency = adjacency.checkpoint(eager=True)
     graph = _graph_from(adjacency, include_targets=(nodes == "all"))
     state, _ = r.pagerank(graph, iterations=iterations, damping=damping, dangling=dangling)
     graph.release()
