@@ -149,6 +149,23 @@ def in_training(id_col: Column, seed: int = SPLIT_SEED, bound: str = SPLIT_BOUND
     return F.substring(digest, 1, 4) < F.lit(bound)
 
 
+def split_train_validation(points: DataFrame, train_share: float = 0.8, seed: int = SPLIT_SEED,
+                           key: str | None = "id") -> tuple[DataFrame, DataFrame]:
+    """(training, validation): a disjoint, unstratified split of about ``train_share``.
+
+    With ``key`` the side is a function of that column's hash, so it is
+    reproducible whatever the partitioning; the default 0.8 share gives the
+    ``in_training`` bound.  Without a key Spark's seeded ``randomSplit`` is
+    used, which depends on the partitioning of ``points``.
+    """
+    if key is None:
+        train, validation = points.randomSplit([train_share, 1.0 - train_share], seed=seed)
+        return train, validation
+    bound = SPLIT_BOUND if train_share == 0.8 else format(int(train_share * 65536), "04x")
+    side = in_training(F.col(key), seed=seed, bound=bound)
+    return points.where(side), points.where(~side)
+
+
 def train_forest(train: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                  max_bins: int = MAX_BINS, seed: int = SEED,
                  max_memory_mb: int = MAX_MEMORY_MB) -> RandomForestClassificationModel:
