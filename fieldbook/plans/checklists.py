@@ -81,6 +81,11 @@ def checklist_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.unionByName(scored)
 
 
+def shared_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of labelled checklist records that differ only in id and observer."""
+    return quality.shared_checklists(read_table(spark, data_dir, CHECKLIST_LINES))
+
+
 # ------------------------------------------------------------ training
 
 @dataclass
@@ -247,3 +252,14 @@ TRAIN_VALIDATION_SPLIT_SQL = "WITH " + _RECORDS_SQL + r"""
 SELECT f[1] AS id, substr(md5('42:' || f[1]), 1, 4) < 'cccd' AS is_train FROM records
 WHERE (""" + _LABEL_SQL.format(threshold="1.0") + r""") IS NOT NULL
 """
+
+SHARED_CHECKLISTS_SQL = r"""
+WITH records AS (
+  SELECT sha256(array_to_string(list_transform(string_split(line, ','),
+           lambda f, i: CASE WHEN i - 1 IN (0, 18) THEN '' ELSE f END), ',')) AS digest,
+         string_split(line, ',')[1] AS id
+  FROM checklist_lines
+  WHERE coalesce(string_split(line, ',')[3] <> 'LATITUDE', true))
+SELECT digest, count(*) AS n_records, count(DISTINCT id) AS n_ids, min(id) AS first_id, max(id) AS last_id
+FROM records GROUP BY digest HAVING count(*) >= 2
+"""

@@ -48,6 +48,21 @@ def observation_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.observation_file_report(_observations(spark, data_dir))
 
 
+def station_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and element: rows, usable rows and the span of valid dates."""
+    return quality.station_element_coverage(_observations(spark, data_dir))
+
+
+def resend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature readings delivered in several files, with earliest and latest values."""
+    return quality.resend_corrections(_observations(spark, data_dir))
+
+
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: its year and how many dated rows fall in other years."""
+    return quality.late_row_report(_observations(spark, data_dir))
+
+
 # ------------------------------------------------------------ means
 
 def station_mean_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,3 +254,41 @@ SELECT source_file, count(*) AS n_rows, count(*) FILTER (WHERE temp) AS n_temper
        min(loaded_at) AS first_loaded_at
 FROM flags GROUP BY source_file
 """
+
+STATION_ELEMENT_COVERAGE_SQL = r"""
+SELECT station_id, element, count(*) AS n_rows,
+       count(*) FILTER (WHERE coalesce(regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false))
+         AS n_valued,
+       min(CASE WHEN regexp_full_match(obs_date, '[0-9]{8}') THEN CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) END)
+         AS first_date,
+       max(CASE WHEN regexp_full_match(obs_date, '[0-9]{8}') THEN CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) END)
+         AS last_date
+FROM observations WHERE station_id <> '' GROUP BY station_id, element
+"""
+
+LATE_ROW_REPORT_SQL = r"""
+WITH rows AS (
+  SELECT source_file,
+         CAST(nullif(regexp_extract(source_file, 'by_year/([0-9]{4})/', 1), '') AS INTEGER) AS file_year,
+         CASE WHEN regexp_full_match(obs_date, '[0-9]{8}')
+              THEN year(CAST(try_strptime(obs_date, '%Y%m%d') AS DATE)) END AS year
+  FROM observations)
+SELECT source_file, file_year, count(*) AS n_rows, count(year) AS n_dated,
+       count(*) FILTER (WHERE year < file_year) AS n_late,
+       count(*) FILTER (WHERE year > file_year) AS n_ahead
+FROM rows GROUP BY source_file, file_year
+"""
+
+RESEND_CORRECTIONS_SQL = r"""
+WITH vals AS (
+  SELECT station_id, obs_date, element, source_file, loaded_at,
+         CASE WHEN coalesce(regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false)
+              THEN TRY_CAST(trim(value) AS DOUBLE) END AS v
+  FROM observations WHERE element IN ('TMIN', 'TMAX') AND station_id <> ''),
+keys AS (
+  SELECT station_id, obs_date, element, count(DISTINCT source_file) AS n_files,
+         count(DISTINCT v) AS n_values,
+         arg_min(v, loaded_at) AS first_value, arg_max(v, loaded_at) AS last_value
+  FROM vals GROUP BY station_id, obs_date, element)
+SELECT * FROM keys WHERE n_files >= 2
+"""

@@ -83,11 +83,13 @@ def test_row_numbers_are_consecutive(spark):
 
 @pytest.mark.parametrize("name", [
     "checklist_records", "presence_labels", "presence_labels_true", "label_balance",
-    "feature_unknown_rates", "train_validation_split", "checklist_features",
+    "feature_unknown_rates", "train_validation_split", "checklist_features", "shared_checklists",
 ])
-def test_against_sql(spark, sf001, name):
-    rows = getattr(plans, name)(spark, sf001).collect()
-    same_rows(rows, duck(sf001, getattr(plans, name.upper() + "_SQL")))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_against_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    rows = getattr(plans, name)(spark, data_dir).collect()
+    same_rows(rows, duck(data_dir, getattr(plans, name.upper() + "_SQL")))
 
 
 def test_file_report(spark, sf001):

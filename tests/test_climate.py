@@ -103,11 +103,14 @@ def test_filters_reach_the_scan(spark, sf001):
 @pytest.mark.parametrize("name", [
     "station_means", "station_mean_tmax", "station_mean_tmin", "station_partials",
     "file_station_partials", "station_year_means", "temperature_readings",
-    "observation_file_report",
+    "observation_file_report", "station_element_coverage", "resend_corrections",
+    "late_row_report",
 ])
-def test_against_sql(spark, sf001, name):
-    df = getattr(plans, name)(spark, sf001)
-    same_rows(df.collect(), duck(sf001, getattr(plans, name.upper() + "_SQL")))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_against_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    df = getattr(plans, name)(spark, data_dir)
+    same_rows(df.collect(), duck(data_dir, getattr(plans, name.upper() + "_SQL")))
 
 
 def test_rejects_against_sql(spark, sf001):
