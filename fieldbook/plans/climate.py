@@ -292,3 +292,31 @@ keys AS (
   FROM vals GROUP BY station_id, obs_date, element)
 SELECT * FROM keys WHERE n_files >= 2
 """
+
+# Double text as the JVM prints it, for magnitudes from 0.001 to 10**7 (the
+# range of temperature means), where both engines print the shortest digits.
+_JVM_DOUBLE_TEXT = "CAST({x} AS VARCHAR)"
+
+STATION_MEANS_TEXT_SQL = "WITH " + _USABLE_SQL + r""",
+means AS (
+  SELECT station_id,
+         avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+         avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+  FROM usable GROUP BY station_id)
+SELECT station_id || ',' || coalesce(""" + _JVM_DOUBLE_TEXT.format(x="mean_tmin") + r""", '0') || ','
+       || coalesce(""" + _JVM_DOUBLE_TEXT.format(x="mean_tmax") + r""", '0') AS line
+FROM means
+"""
+
+STATION_SERIES_TEXT_SQL = "WITH " + _DATED_SQL + r""",
+years AS (
+  SELECT station_id, year(obs_date) AS year,
+         avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+         avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+  FROM dated GROUP BY station_id, year(obs_date))
+SELECT station_id || ', [' || string_agg('(' || CAST(year AS VARCHAR) || ', '
+         || coalesce(""" + _JVM_DOUBLE_TEXT.format(x="mean_tmin") + r""", '0.0') || ', '
+         || coalesce(""" + _JVM_DOUBLE_TEXT.format(x="mean_tmax") + r""", '0.0') || ')', ', ' ORDER BY year)
+       || ']' AS line
+FROM years GROUP BY station_id
+"""

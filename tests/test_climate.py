@@ -104,7 +104,7 @@ def test_filters_reach_the_scan(spark, sf001):
     "station_means", "station_mean_tmax", "station_mean_tmin", "station_partials",
     "file_station_partials", "station_year_means", "temperature_readings",
     "observation_file_report", "station_element_coverage", "resend_corrections",
-    "late_row_report",
+    "late_row_report", "station_means_text", "station_series_text",
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_against_sql(spark, data_root, folder, name):
