@@ -192,7 +192,7 @@ def predictions_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return header.unionByName(with_row_numbers(lines).select("row_no", "line"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ the same results in plain SQL
 
 _RECORDS_SQL = r"""
 records AS (

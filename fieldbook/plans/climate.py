@@ -164,7 +164,7 @@ def station_series_files_job(spark: SparkSession, inputs: Sequence[str], output:
     return run_station_series_job(read_observation_files(spark, inputs), output)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ the same results in plain SQL
 
 _USABLE_SQL = r"""
 usable AS (

@@ -7,6 +7,7 @@ session's shared folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from fieldbook.sources.tables import PAGE_LINES, read_table
 
 TOP_K = 100
 
+log = logging.getLogger(__name__)
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_page_records(read_table(spark, data_dir, PAGE_LINES))
@@ -239,18 +242,25 @@ def _graph_from(adjacency: DataFrame, include_targets: bool = True) -> r.LinkGra
 
 # ------------------------------------------------------------ text round trips
 
+def _report_left_out(what: str, path: str, left_out: int) -> int:
+    if left_out:
+        log.warning("%s at %s: %d nodes left out, their page or a link cannot be "
+                    "written in the bracketed layout", what, path, left_out)
+    return left_out
+
+
 def write_adjacency(nodes: DataFrame, path: str) -> int:
-    """Write 'page<TAB>[a, b]' lines; returns how many nodes could not be written."""
-    left_out = text.left_out_count(nodes).first().n_left_out
+    """Write 'page<TAB>[a, b]' lines; returns (and logs) how many nodes could not be written."""
+    left_out = int(text.left_out_count(nodes).first().n_left_out)
     text.write_lines(text.adjacency_lines(nodes), path)
-    return int(left_out)
+    return _report_left_out("adjacency lines", path, left_out)
 
 
 def write_rank_state(state: DataFrame, path: str) -> int:
-    """Write 'page<TAB>[a, b]: rank' lines; returns how many nodes could not be written."""
-    left_out = text.left_out_count(state).first().n_left_out
+    """Write 'page<TAB>[a, b]: rank' lines; returns (and logs) how many nodes could not be written."""
+    left_out = int(text.left_out_count(state).first().n_left_out)
     text.write_lines(text.rank_state_lines(state), path)
-    return int(left_out)
+    return _report_left_out("rank state lines", path, left_out)
 
 
 def _bracket_list(inner: F.Column) -> F.Column:
