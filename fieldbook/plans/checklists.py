@@ -102,15 +102,15 @@ def fit_forest(lines: DataFrame, model_path: str) -> TrainedForest:
 
     The labelled points are checkpointed once, so the forest's passes and
     the validation scoring read materialized features instead of splitting
-    thousand-field lines again; a small input is first spread over the
-    cluster's cores (see ``parallelism.spread``).  The model is saved to
-    ``model_path``.
+    thousand-field lines again; points that arrive in fewer partitions than
+    the cluster has cores are spread first (see ``parallelism.spread``).
+    The model is saved to ``model_path``.
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    points = (forest.labelled_points(split_records(spread(lines)))
-              .withColumn("is_train", forest.in_training(F.col("id")))
-              .checkpoint(eager=True))
+    points = (forest.labelled_points(split_records(lines))
+              .withColumn("is_train", forest.in_training(F.col("id"))))
+    points = spread(points).checkpoint(eager=True)
     train = points.where("is_train").drop("is_train")
     validation = points.where("NOT is_train").drop("is_train")
     model = forest.train_forest(train)
@@ -165,7 +165,7 @@ def run_predict_job(model_path: str, lines: DataFrame, output: str) -> DataFrame
     """
     checkpoint_root(lines.sparkSession)
     model = RandomForestClassificationModel.load(model_path)
-    points = forest.scoring_points(split_records(spread(lines)))
+    points = spread(forest.scoring_points(split_records(lines)))
     predictions = forest.hard_vote(model, points).checkpoint(eager=True)
     text.write_lines_after_header(text.PREDICTION_HEADER, text.prediction_lines(predictions),
                                   output)
@@ -241,11 +241,15 @@ SELECT f[1] AS id,
 FROM numbered
 """
 
-FEATURE_UNKNOWN_RATES_SQL = "WITH " + _RECORDS_SQL + ", " + _FEATURE_INDEX_SQL + r"""
-SELECT CAST(s.slot AS INTEGER) AS slot, CAST(s.field AS INTEGER) AS field,
-       count(*) FILTER (WHERE r.f[s.field + 1] = '?') AS n_unknown,
-       count(*) FILTER (WHERE r.f[s.field + 1] = '?') / count(*) AS share
-FROM slots s CROSS JOIN records r GROUP BY s.slot, s.field
+FEATURE_UNKNOWN_RATES_SQL = "WITH " + _RECORDS_SQL + ", " + _FEATURE_INDEX_SQL + r""",
+fields AS (SELECT list(field ORDER BY slot) AS idx FROM slots),
+cells AS (
+  SELECT unnest(range(0, 65)) AS slot, unnest(idx) AS field, f
+  FROM records, fields)
+SELECT CAST(slot AS INTEGER) AS slot, CAST(field AS INTEGER) AS field,
+       count(*) FILTER (WHERE f[field + 1] = '?') AS n_unknown,
+       count(*) FILTER (WHERE f[field + 1] = '?') / count(*) AS share
+FROM cells GROUP BY slot, field
 """
 
 TRAIN_VALIDATION_SPLIT_SQL = "WITH " + _RECORDS_SQL + r"""
