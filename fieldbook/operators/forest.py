@@ -177,6 +177,26 @@ def train_forest(train: DataFrame, num_trees: int = NUM_TREES, max_depth: int =
     return forest.fit(train)
 
 
+def save_model(model: RandomForestClassificationModel, path: str) -> None:
+    """Save the forest to ``path`` (which must not exist) for a later scoring job."""
+    model.save(path)
+
+
+def load_model(path: str) -> RandomForestClassificationModel:
+    """Load a forest saved by ``save_model``."""
+    return RandomForestClassificationModel.load(path)
+
+
+def predict(model: RandomForestClassificationModel, points: DataFrame, voting: str = "hard",
+            keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Score ``points``: majority vote (``"hard"``) or averaged tree probabilities (``"soft"``)."""
+    if voting == "hard":
+        return hard_vote(model, points, keep)
+    if voting == "soft":
+        return soft_vote(model, points, keep)
+    raise ValueError("voting must be 'hard' or 'soft'")
+
+
 def hard_vote(model: RandomForestClassificationModel, points: DataFrame,
               keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """(…keep, prediction): majority vote of the trees, a tied vote giving 0.0.

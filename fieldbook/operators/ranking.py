@@ -118,6 +118,12 @@ def rank_inflow(graph: LinkGraph, state: DataFrame) -> DataFrame:
             .withColumnRenamed("dst", "page"))
 
 
+def dangling_mass(state: DataFrame) -> DataFrame:
+    """One row (mass): the rank held by nodes without links, 0.0 when there are none."""
+    return state.agg(F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))),
+                                F.lit(0.0)).alias("mass"))
+
+
 def state_figures(state: DataFrame) -> tuple[float, float]:
     """(total rank, rank held by nodes without links), one small aggregate."""
     row = state.agg(F.sum("rank").alias("total"),

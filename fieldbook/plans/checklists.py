@@ -114,7 +114,7 @@ def fit_forest(lines: DataFrame, model_path: str) -> TrainedForest:
     train = points.where("is_train").drop("is_train")
     validation = points.where("NOT is_train").drop("is_train")
     model = forest.train_forest(train)
-    model.save(model_path)
+    forest.save_model(model, model_path)
     return TrainedForest(model, model_path, train, validation, train.count())
 
 
@@ -164,11 +164,10 @@ def run_predict_job(model_path: str, lines: DataFrame, output: str) -> DataFrame
     are checkpointed once, so the file and the returned rows agree.
     """
     checkpoint_root(lines.sparkSession)
-    model = RandomForestClassificationModel.load(model_path)
+    model = forest.load_model(model_path)
     points = spread(forest.scoring_points(split_records(lines)))
     predictions = forest.hard_vote(model, points).checkpoint(eager=True)
-    text.write_lines_after_header(text.PREDICTION_HEADER, text.prediction_lines(predictions),
-                                  output)
+    text.write_predictions(predictions, output)
     return predictions
 
 

@@ -151,9 +151,7 @@ def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: starting rank held by nodes without links."""
-    state = r.initial_state(_graph(spark, data_dir))
-    return state.agg(F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))),
-                                F.lit(0.0)).alias("mass"))
+    return r.dangling_mass(r.initial_state(_graph(spark, data_dir)))
 
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,8 +310,7 @@ def run_pagerank_job(page_lines: DataFrame, output: str, k: int = TOP_K,
     state, _ = r.pagerank(graph, iterations=iterations, damping=damping, dangling=dangling)
     graph.release()
     top = r.top_pages(state, k)
-    lines = text.top_colon_lines(top) if style == "colon" else text.top_tuple_lines(top)
-    text.write_lines(lines.coalesce(1).sortWithinPartitions("position"), output)
+    text.write_top_pages(top, output, style)
     if adjacency_output or rank_state_output:
         node_rows = g.graph_nodes(adjacency)
         if adjacency_output:

@@ -90,3 +90,22 @@ def test_streaming_queries_on_tables(spark, sf0001, sf001):
     lines = spark.read.parquet(f"{sf001}/checklist_score_lines.parquet")
     assert len(preds) == checklist_records(lines).count()
     assert {p.prediction for p in preds} <= {0.0, 1.0}
+
+
+def test_streaming_predictions_restart_scores_each_line_once(spark, sf001, scratch):
+    from fieldbook.plans.checklists import fit_forest
+    from fieldbook.sources.checklists import checklist_records
+    fitted = fit_forest(spark.read.parquet(f"{sf001}/checklist_lines.parquet"), scratch + "/model")
+    lines = spark.read.parquet(f"{sf001}/checklist_score_lines.parquet")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    source = scratch + "/score"
+    lines.where(F.col("file_name") == files[0]).coalesce(1).write.parquet(source + "/a")
+    out, ckpt = scratch + "/pred", scratch + "/ckpt"
+    first = scoring.run_streaming_predictions(spark, fitted.model_path, source, out, ckpt).count()
+    lines.where(F.col("file_name") != files[0]).coalesce(1).write.parquet(source + "/b")
+    again = scoring.run_streaming_predictions(spark, fitted.model_path, source, out, ckpt)
+    expected = checklist_records(lines)
+    assert first < again.count() == expected.count()
+    from fieldbook.operators import forest
+    batch = forest.hard_vote(fitted.model, forest.scoring_points(expected))
+    same_rows(again.collect(), batch.collect())
