@@ -17,7 +17,7 @@ from fieldbook.operators.climate import TMAX, TMIN, dated_readings, usable_readi
 from fieldbook.plans.workspace import new_run_dir
 from fieldbook.sources.tables import OBSERVATIONS, table_path
 from fieldbook.streaming.files import parquet_stream
-from fieldbook.streaming.sinks import KeyedUpdates
+from fieldbook.streaming.sinks import COMPACT_AFTER_BATCHES, KeyedUpdates
 
 MEANS_SCHEMA = ("station_id string, mean_tmin double, mean_tmax double, "
                 "n_tmin bigint, n_tmax bigint")
@@ -41,7 +41,8 @@ def _means(sums: DataFrame, keys: list[str], counts: bool) -> DataFrame:
     return sums.select(*keys, *cols)
 
 
-def _run(stream: DataFrame, keys: list[str], output: str, checkpoint: str) -> KeyedUpdates:
+def _run(stream: DataFrame, keys: list[str], output: str, checkpoint: str,
+         compact_after: int = COMPACT_AFTER_BATCHES) -> KeyedUpdates:
     sink = KeyedUpdates(stream.sparkSession, output, keys)
     query = (stream.writeStream.outputMode("update")
              .foreachBatch(sink.commit)
@@ -49,6 +50,7 @@ def _run(stream: DataFrame, keys: list[str], output: str, checkpoint: str) -> Ke
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    sink.compact(compact_after)
     return sink
 
 
@@ -59,11 +61,12 @@ def observation_stream(spark: SparkSession, source: str,
 
 
 def run_streaming_station_means(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                compact_after: int = COMPACT_AFTER_BATCHES) -> DataFrame:
     """Process all available observation files under ``source``; return current station means."""
     stream = observation_stream(spark, source, max_files_per_trigger)
     keys = ["station_id"]
-    sink = _run(_sums(usable_readings(stream), keys), keys, output, checkpoint)
+    sink = _run(_sums(usable_readings(stream), keys), keys, output, checkpoint, compact_after)
     current = sink.current("station_id string, sum_tmin double, n_tmin bigint, "
                            "sum_tmax double, n_tmax bigint")
     return _means(current, keys, counts=True)

@@ -68,12 +68,15 @@ def test_streaming_means_restart(spark, sf0001, scratch):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(p, f), os.path.join(source, os.path.basename(p) + ".parquet"))
     out, ckpt = scratch + "/means", scratch + "/ckpt"
-    streams.run_streaming_station_means(spark, source, out, ckpt, max_files_per_trigger=3)
+    streams.run_streaming_station_means(spark, source, out, ckpt, max_files_per_trigger=3,
+                                        compact_after=2)
+    assert workspace.list_names(spark, out + "/_snapshots")
     for p in paths[half:]:
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(p, f), os.path.join(source, os.path.basename(p) + ".parquet"))
-    final = streams.run_streaming_station_means(spark, source, out, ckpt, max_files_per_trigger=3)
+    final = streams.run_streaming_station_means(spark, source, out, ckpt, max_files_per_trigger=3,
+                                                compact_after=2)
     same_rows(final.collect(), _means_with_counts(spark, sf0001).collect())
     years = streams.run_streaming_station_year_means(spark, source, scratch + "/ym", scratch + "/ck2")
     same_rows(years.collect(), climate.station_year_means(spark, sf0001).collect())
