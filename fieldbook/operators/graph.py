@@ -10,7 +10,7 @@ page names are merged afterwards by name.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions import markup
@@ -147,3 +147,27 @@ def approx_node_count(adjacency: DataFrame, relative_error: float = 0.01) -> Dat
         adjacency.select(F.explode("links").alias("page")))
     return names.agg(F.approx_count_distinct("page", relative_error).cast("double")
                      .alias("estimate"))
+
+
+def link_hubs(adjacency: DataFrame, k: int = 100) -> DataFrame:
+    """The k most-linked targets: (position, page, n_sources, n_links, share, has_page).
+
+    n_sources counts distinct pages linking to the target, n_links its
+    entries over all link lists, share its fraction of all entries.  Links
+    are counted per (target, source) first, so hub targets are spread over
+    tasks; the ranking is a per-partition top-k followed by one small merge.
+    """
+    pairs = (adjacency.select("page", F.explode("links").alias("target"))
+             .groupBy("target", "page").agg(F.count(F.lit(1)).alias("n")))
+    total = pairs.agg(F.sum("n").alias("t")).first().t or 0
+    per_target = pairs.groupBy("target").agg(F.count(F.lit(1)).alias("n_sources"),
+                                             F.sum("n").cast("bigint").alias("n_links"))
+    order = [F.col("n_links").desc(), F.col("target").asc()]
+    top = per_target.orderBy(*order).limit(k)
+    pages = adjacency.select(F.col("page").alias("target")).distinct()
+    ranked = top.join(pages.withColumn("has_page", F.lit(True)), "target", "left")
+    return ranked.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        F.col("target").alias("page"), "n_sources", "n_links",
+        (F.col("n_links") / F.lit(float(total) if total else None)).alias("share"),
+        F.coalesce("has_page", F.lit(False)).alias("has_page"))

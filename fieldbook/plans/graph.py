@@ -118,6 +118,11 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.missing_pages(_adjacency(spark, data_dir))
 
 
+def link_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most-linked targets with their sources, links and share of all links."""
+    return g.link_hubs(_stored_adjacency(spark, data_dir), TOP_K)
+
+
 def repeated_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page names on two or more dump lines."""
     return g.repeated_page_records(_records(spark, data_dir))

@@ -115,3 +115,21 @@ def test_reports(spark, case):
         "n_dangling": sum(1 for v in nodes.values() if not v),
         "n_missing": sum(1 for k in nodes if k not in by_name),
     }
+
+
+def test_link_hubs(spark, case):
+    data_dir, (records, _, _, merged, _) = case
+    names = {p for p, _ in records}
+    n_links = Counter()
+    sources = defaultdict(set)
+    for page, links in merged.items():
+        for t in links:
+            n_links[t] += 1
+            sources[t].add(page)
+    total = sum(n_links.values())
+    order = sorted(n_links, key=lambda t: (-n_links[t], t.encode("utf-8")))[:100]
+    got = [tuple(r) for r in plans.link_hubs(spark, data_dir).orderBy("position").collect()]
+    want = [(i + 1, t, len(sources[t]), n_links[t], n_links[t] / total, t in names)
+            for i, t in enumerate(order)]
+    assert [g[:4] + g[5:] for g in got] == [w[:4] + w[5:] for w in want]
+    assert all(abs(g[4] - w[4]) < 1e-12 for g, w in zip(got, want))
