@@ -220,8 +220,12 @@ def hard_vote(model: RandomForestClassificationModel, points: DataFrame,
 
 def soft_vote(model: RandomForestClassificationModel, points: DataFrame,
               keep: tuple[str, ...] = ("id",)) -> DataFrame:
-    """(…keep, prob, prediction): mean class-1 leaf share over the trees; 1.0 when above 0.5."""
-    scored = model.transform(points)
+    """(…keep, prob, prediction): mean class-1 leaf share over the trees; 1.0 when above 0.5.
+
+    Scores with a copy of the model, which carries no training summary into
+    the tasks.
+    """
+    scored = model.copy().transform(points)
     prob = vector_to_array("probability").getItem(1)
     return scored.select(*keep, prob.alias("prob"),
                          F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))

@@ -27,9 +27,8 @@ is already partitioned by page.  The edges, the largest table, never move
 after the build.  Out-degree is bounded by one page's markup, so
 partitioning the edges by source does not concentrate a hot key.  Every
 round's state is checkpointed, which cuts the lineage and survives executor
-loss; only scalars (N, m, totals) reach the driver, and the round's total
-and dangling rank are observed while the round is written, not in a
-separate pass.
+loss; only scalars (N, m, totals) reach the driver, from one small
+aggregate over the stored N-row state per round.
 """
 
 from __future__ import annotations
@@ -37,10 +36,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import uuid
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_DAMPING = 0.15
@@ -171,15 +168,9 @@ def pagerank(graph: LinkGraph, iterations: int = DEFAULT_ITERATIONS,
         return current, stats
     for k in range(first_round, iterations + 1):
         m = mass if dangling == REDISTRIBUTE else 0.0
-        figures = Observation(f"rank-round-{k}-{uuid.uuid4().hex[:8]}")
-        plan = rank_step(graph, current, damping, m).observe(
-            figures, F.sum("rank").alias("total"),
-            F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling"))
-        nxt = materialize(k, plan)
+        nxt = materialize(k, rank_step(graph, current, damping, m))
         if tolerance is None:
-            # the figures were gathered while the round was written: no extra pass
-            seen = figures.get
-            total, mass = float(seen["total"] or 0.0), float(seen["dangling"] or 0.0)
+            total, mass = state_figures(nxt)
             change = None
         else:
             row = (nxt.alias("n").join(current.alias("c"), "page")

@@ -146,3 +146,13 @@ def test_hard_vote_tie_gives_absent(spark):
     for r in votes.collect():
         ones = sum(t.predict(r.features) for t in model.trees)
         assert r.prediction == (1.0 if ones * 2 > 2 else 0.0)
+
+
+def test_soft_vote_after_observed_metrics_in_the_session(spark, sf001, scratch):
+    from pyspark.sql import Observation
+    seen = Observation("warm")
+    spark.range(10).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 10
+    fitted = plans.fit_forest(spark.read.parquet(f"{sf001}/checklist_lines.parquet"), scratch + "/m")
+    soft = forest.soft_vote(fitted.model, fitted.validation, keep=("id", "label")).collect()
+    assert len(soft) == fitted.validation.count()
