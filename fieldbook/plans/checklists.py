@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from fieldbook.operators import forest, quality
 from fieldbook.operators.numbering import with_row_numbers
 from fieldbook.operators.parallelism import spread
+from fieldbook.plans import workspace
 from fieldbook.plans.workspace import checkpoint_root, new_run_dir
 from fieldbook.sinks import text
 from fieldbook.sources.checklists import checklist_records as split_records
-from fieldbook.sources.tables import CHECKLIST_LINES, CHECKLIST_SCORE_LINES, read_table
+from fieldbook.sources.tables import (CHECKLIST_LINES, CHECKLIST_SCORE_LINES, read_table,
+                                     table_path)
 
 
 def _records(spark: SparkSession, data_dir: str, table: str = CHECKLIST_LINES) -> DataFrame:
@@ -97,27 +99,51 @@ class TrainedForest:
     n_train: int
 
 
-def fit_forest(lines: DataFrame, model_path: str) -> TrainedForest:
-    """Labelled checklist lines to a saved forest.
+def split_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(training, validation) labelled points of checklist lines, stored once.
 
-    The labelled points are checkpointed once, so the forest's passes and
-    the validation scoring read materialized features instead of splitting
+    The labelled points are checkpointed, so the forest's passes and the
+    validation scoring read materialized features instead of splitting
     thousand-field lines again; points that arrive in fewer partitions than
     the cluster has cores are spread first (see ``parallelism.spread``).
-    The model is saved to ``model_path``.
     """
-    spark = lines.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(lines.sparkSession)
     points = (forest.labelled_points(split_records(lines))
               .withColumn("is_train", forest.in_training(F.col("id"))))
     points = spread(points).checkpoint(eager=True)
-    train = points.where("is_train").drop("is_train")
-    validation = points.where("NOT is_train").drop("is_train")
+    return (points.where("is_train").drop("is_train"),
+            points.where("NOT is_train").drop("is_train"))
+
+
+def fit_forest(lines: DataFrame, model_path: str) -> TrainedForest:
+    """Labelled checklist lines to a forest saved at ``model_path``."""
+    train, validation = split_points(lines)
     model = forest.train_forest(train)
     forest.save_model(model, model_path)
     return TrainedForest(model, model_path, train, validation, train.count())
 
 
+# A trained forest is registered under the signature of its input files, so
+# the scoring jobs load the model the training job saved for the same input
+# instead of training again.  Registration is a marker created after the
+# model is completely saved; a changed input gets a new signature.
+
+def _registry_marker(spark: SparkSession, input_path: str) -> str:
+    key = workspace.input_signature(spark, input_path)
+    return f"{checkpoint_root(spark)}/fieldbook/models/{key}/_model"
+
+
+def register_model(spark: SparkSession, input_path: str, model_path: str) -> None:
+    """Record ``model_path`` as the forest trained on the files under ``input_path``."""
+    workspace.write_marker(spark, _registry_marker(spark, input_path), model_path)
+
+
+def registered_model(spark: SparkSession, input_path: str) -> str | None:
+    """The saved forest trained on exactly the files under ``input_path``, if any."""
+    marker = _registry_marker(spark, input_path)
+    return workspace.read_marker(spark, marker) if workspace.exists(spark, marker) else None
+
+
 def run_train_job(lines: DataFrame, model_path: str) -> DataFrame:
     """Train, save and validate: one row (n_train, n_validation, n_correct, accuracy)."""
     fitted = fit_forest(lines, model_path)
@@ -128,14 +154,34 @@ def run_train_job(lines: DataFrame, model_path: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> TrainedForest:
-    model_path = new_run_dir(spark, "train_job") + "/model"
-    return fit_forest(read_table(spark, data_dir, CHECKLIST_LINES), model_path)
+    """The forest for the stored labelled lines: the registered one, or a newly trained one."""
+    source = table_path(data_dir, CHECKLIST_LINES)
+    lines = spark.read.parquet(source)
+    saved = registered_model(spark, source)
+    if saved is not None:
+        train, validation = split_points(lines)
+        return TrainedForest(forest.load_model(saved), saved, train, validation, train.count())
+    fitted = fit_forest(lines, new_run_dir(spark, "train_job") + "/model")
+    register_model(spark, source, fitted.model_path)
+    return fitted
+
+
+def trained_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the forest for the stored labelled lines, training and registering one if needed."""
+    source = table_path(data_dir, CHECKLIST_LINES)
+    saved = registered_model(spark, source)
+    if saved is not None:
+        return saved
+    return _fitted(spark, data_dir).model_path
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training job over the stored labelled lines, saving the model to a fresh run folder."""
+    """The training job over the stored labelled lines, saving and registering the model."""
+    source = table_path(data_dir, CHECKLIST_LINES)
     model_path = new_run_dir(spark, "train_job") + "/model"
-    return run_train_job(read_table(spark, data_dir, CHECKLIST_LINES), model_path)
+    report = run_train_job(spark.read.parquet(source), model_path)
+    register_model(spark, source, model_path)
+    return report
 
 
 def forest_validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,14 +218,13 @@ def run_predict_job(model_path: str, lines: DataFrame, output: str) -> DataFrame
 
 
 def _predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir)
     out = new_run_dir(spark, "predict_job") + "/predictions"
-    return run_predict_job(fitted.model_path, read_table(spark, data_dir, CHECKLIST_SCORE_LINES),
-                           out)
+    return run_predict_job(trained_model_path(spark, data_dir),
+                           read_table(spark, data_dir, CHECKLIST_SCORE_LINES), out)
 
 
 def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the labelled lines, then score the lines to be scored with the saved model."""
+    """Score the lines to be scored with the forest saved for the labelled lines."""
     return _predict(spark, data_dir)
 
 

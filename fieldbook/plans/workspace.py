@@ -14,6 +14,7 @@ what makes resumable jobs safe against stops in the middle of a write.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -95,3 +96,19 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification times).
+
+    Equal signatures mean the same input files; any added, removed or
+    rewritten file changes it.  Only file metadata is read.
+    """
+    fs, p = _fs(spark, path)
+    entries = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}\t{status.getLen()}\t"
+                       f"{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:32]
