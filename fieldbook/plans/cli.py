@@ -1,10 +1,12 @@
 """Command-line entry for ``spark-submit``: the five path-in, path-out jobs.
 
-    spark-submit -m fieldbook.plans.cli station-means OUTPUT INPUT...
-    spark-submit -m fieldbook.plans.cli station-series OUTPUT INPUT...
-    spark-submit -m fieldbook.plans.cli pagerank OUTPUT INPUT... [--style tuple] [--nodes crawled]
-    spark-submit -m fieldbook.plans.cli train MODEL INPUT...
-    spark-submit -m fieldbook.plans.cli predict MODEL OUTPUT INPUT...
+    spark-submit --py-files fieldbook.zip fieldbook/plans/cli.py JOB ARGS...
+
+    station-means OUTPUT INPUT...
+    station-series OUTPUT INPUT...
+    pagerank OUTPUT INPUT... [--style tuple] [--nodes crawled]
+    train MODEL INPUT...
+    predict MODEL OUTPUT INPUT...
 
 Inputs are raw files, folders or globs on any Hadoop file system (bz2 and
 gzip text decoded transparently).  The session's ``spark.checkpoint.dir``

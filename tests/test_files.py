@@ -51,3 +51,19 @@ def test_bz2_page_dump_gives_same_ranks(spark, scratch):
     for x in lines:
         rank, page = x[1:-1].split(",")
         assert abs(float(rank) - expected[page]) < 1e-9
+
+
+def test_train_and_predict_from_csv_files(spark, sf001, scratch):
+    labelled = spark.read.parquet(f"{sf001}/checklist_lines.parquet").select("line")
+    scored = spark.read.parquet(f"{sf001}/checklist_score_lines.parquet").select("line")
+    labelled.write.text(os.path.join(scratch, "train"))
+    scored.write.text(os.path.join(scratch, "score"))
+    model = os.path.join(scratch, "model")
+    cli.main(["train", model, os.path.join(scratch, "train")])
+    out = os.path.join(scratch, "pred")
+    cli.main(["predict", model, out, os.path.join(scratch, "score")])
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert "(SAMPLING_EVENT_ID,SAW_AGELAIUS_PHOENICEUS)" in lines
+    rows = [x for x in lines if not x.startswith("(SAMPLING_EVENT_ID")]
+    assert len(rows) == scored.where("split(line, ',')[2] != 'LATITUDE'").count()
+    assert all(x.endswith(",0.0)") or x.endswith(",1.0)") for x in rows)

@@ -97,3 +97,20 @@ def test_pagerank_ranks_sum_to_one_on_any_partition_count(spark, sf001):
     b = {x.page: x.rank for x in other.collect()}
     assert sum(a.values()) == pytest.approx(1.0, abs=1e-9)
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-15 for k in a)
+
+
+def test_rank_round_moves_neither_edges_nor_nodes(spark, sf001):
+    adjacency = graph_plans.page_adjacency(spark, sf001)
+    graph = r.build_link_graph(adjacency)
+    state = r.initial_state(graph).checkpoint(eager=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(r.rank_step(graph, state, 0.15, 0.0))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        graph.release()
+    planned = [line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line]
+    # only the senders' shares and the summed inflow are exchanged
+    assert len(planned) == 2, planned
+    assert "InMemoryTableScan" in plan
