@@ -5,6 +5,7 @@
     station-means OUTPUT INPUT...
     station-series OUTPUT INPUT...
     pagerank OUTPUT INPUT... [--style tuple] [--nodes crawled]
+    rank-from-text OUTPUT STATE... [--iterations N]
     train MODEL INPUT...
     predict MODEL OUTPUT INPUT...
 
@@ -42,6 +43,12 @@ def main(argv: list[str] | None = None) -> SparkSession:
     p.add_argument("--style", choices=("colon", "tuple"), default="colon")
     p.add_argument("--adjacency-output")
     p.add_argument("--rank-state-output")
+    p = jobs.add_parser("rank-from-text")
+    p.add_argument("output")
+    p.add_argument("inputs", nargs="+")
+    p.add_argument("--iterations", type=int, default=1)
+    p.add_argument("--damping", type=float, default=0.15)
+    p.add_argument("--dangling", choices=("redistribute", "drop"), default="redistribute")
     p = jobs.add_parser("train")
     p.add_argument("model")
     p.add_argument("inputs", nargs="+")
@@ -62,6 +69,9 @@ def main(argv: list[str] | None = None) -> SparkSession:
                                dangling=args.dangling, nodes=args.nodes, style=args.style,
                                adjacency_output=args.adjacency_output,
                                rank_state_output=args.rank_state_output)
+    elif args.job == "rank-from-text":
+        graph.run_ranking_from_text(spark, args.inputs, args.output, iterations=args.iterations,
+                                    damping=args.damping, dangling=args.dangling)
     elif args.job == "train":
         report = checklists.run_train_job(read_checklist_files(spark, args.inputs), args.model)
         row = report.first()

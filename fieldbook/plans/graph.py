@@ -292,7 +292,29 @@ def read_rank_state(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
                          F.col("rank_text").try_cast("double").alias("rank"))
 
 
-# ------------------------------------------------------------ job
+# ------------------------------------------------------------ jobs
+
+def run_ranking_from_text(spark: SparkSession, state_paths: str | Sequence[str], output: str,
+                          iterations: int = 1, damping: float = r.DEFAULT_DAMPING,
+                          dangling: str = r.REDISTRIBUTE, k: int | None = None) -> DataFrame:
+    """Continue ranking from 'page<TAB>[a, b]: rank' lines and write the new state as such lines.
+
+    The lines carry every node with its links, so they are the whole graph:
+    a chain of such jobs, each reading the previous one's output, ranks
+    round after round.  With ``k`` the top-k pages are returned instead of
+    the whole state.  Returns the new (page, rank) state.
+    """
+    checkpoint_root(spark)
+    saved = read_rank_state(spark, state_paths).checkpoint(eager=True)
+    graph = r.build_link_graph(saved.select("page", "links"), include_targets=False)
+    start = graph.nodes.join(saved.select("page", "rank"), "page").checkpoint(eager=True)
+    state, _ = r.pagerank(graph, iterations=iterations, damping=damping, dangling=dangling,
+                          state=start)
+    graph.release()
+    write_rank_state(state.select("page", "rank").join(saved.select("page", "links"), "page"),
+                     output)
+    return r.top_pages(state, k) if k else state.select("page", "rank")
+
 
 def run_pagerank_job(page_lines: DataFrame, output: str, k: int = TOP_K,
                      iterations: int = r.DEFAULT_ITERATIONS, damping: float = r.DEFAULT_DAMPING,

@@ -280,3 +280,19 @@ def test_pagerank_job_writes_top_lines(spark, sf001, scratch):
     assert len(written) == len(rows) == 100
     assert [w.split(" :  ")[0] for w in written] == [x.page for x in rows]
     assert spark.read.text(scratch + "/state").count() > 0
+
+
+def test_ranking_continues_from_rank_state_text(spark, sf001, scratch):
+    adjacency = plans.page_adjacency(spark, sf001)
+    nodes = g.graph_nodes(adjacency)
+    five, _ = r.pagerank(r.build_link_graph(adjacency), iterations=5)
+    plans.write_rank_state(five.select("page", "rank").join(nodes, "page"), scratch + "/r5")
+    ten = plans.run_ranking_from_text(spark, scratch + "/r5", scratch + "/r10", iterations=5)
+    direct = {x.page: x.rank for x in plans.pagerank(spark, sf001).collect()}
+    got = {x.page: x.rank for x in ten.collect()}
+    assert got.keys() == direct.keys()
+    assert all(abs(got[p] - direct[p]) < 1e-12 for p in got)
+    lines = spark.read.text(scratch + "/r10").count()
+    assert lines == len(direct)
+    top = plans.run_ranking_from_text(spark, scratch + "/r10", scratch + "/r11", k=5)
+    assert [x.position for x in top.collect()] == [1, 2, 3, 4, 5]
