@@ -311,3 +311,24 @@ WITH records AS (
 SELECT digest, count(*) AS n_records, count(DISTINCT id) AS n_ids, min(id) AS first_id, max(id) AS last_id
 FROM records GROUP BY digest HAVING count(*) >= 2
 """
+
+CHECKLIST_FILE_REPORT_SQL = r"""
+WITH lines AS (
+  SELECT 'checklist_lines' AS source, file_name, string_split(line, ',') AS f, false AS all_unlabelled
+  FROM checklist_lines
+  UNION ALL
+  SELECT 'checklist_score_lines', file_name, string_split(line, ','), true FROM checklist_score_lines),
+flags AS (
+  SELECT source, file_name, coalesce(f[3] = 'LATITUDE', false) AS header, len(f) < 1015 AS short,
+         len(list_filter(f[3:7] || f[13:14] || f[956:960] || f[963:1015],
+             lambda x: x <> '?' AND NOT regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))) > 0
+           AS bad,
+         all_unlabelled OR (""" + _LABEL_SQL.format(threshold="1.0") + r""") IS NULL AS no_label
+  FROM lines)
+SELECT source, file_name, count(*) AS n_lines, count(*) FILTER (WHERE header) AS n_headers,
+       count(*) FILTER (WHERE NOT header) AS n_records,
+       count(*) FILTER (WHERE NOT header AND short) AS n_short,
+       count(*) FILTER (WHERE NOT header AND bad) AS n_bad_feature,
+       count(*) FILTER (WHERE NOT header AND no_label) AS n_no_label
+FROM flags GROUP BY source, file_name
+"""

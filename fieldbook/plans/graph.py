@@ -352,3 +352,21 @@ def pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking job over the stored dump lines, writing to a fresh run folder."""
     run = new_run_dir(spark, "pagerank_job")
     return run_pagerank_job(read_table(spark, data_dir, PAGE_LINES), run + "/top")
+
+
+# ------------------------------------------------------------ the same results in plain SQL
+
+_PAGE_RECORDS_SQL = r"""
+records AS (
+  SELECT substr(line, 1, strpos(line, ':') - 1) AS page, substr(line, strpos(line, ':') + 1) AS html
+  FROM page_lines
+  WHERE strpos(line, ':') > 0
+    AND substr(line, 1, strpos(line, ':') - 1) <> ''
+    AND NOT contains(substr(line, 1, strpos(line, ':') - 1), '~'))"""
+
+PAGE_RECORDS_SQL = "WITH " + _PAGE_RECORDS_SQL + "\nSELECT page, html FROM records\n"
+
+REPEATED_PAGE_RECORDS_SQL = "WITH " + _PAGE_RECORDS_SQL + r"""
+SELECT page, count(*) AS n_records, count(DISTINCT html) AS n_distinct_html
+FROM records GROUP BY page HAVING count(*) >= 2
+"""

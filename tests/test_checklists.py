@@ -84,6 +84,7 @@ def test_row_numbers_are_consecutive(spark):
 @pytest.mark.parametrize("name", [
     "checklist_records", "presence_labels", "presence_labels_true", "label_balance",
     "feature_unknown_rates", "train_validation_split", "checklist_features", "shared_checklists",
+    "checklist_file_report",
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_against_sql(spark, data_root, folder, name):

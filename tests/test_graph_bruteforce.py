@@ -10,6 +10,7 @@ import pytest
 
 from fieldbook.functions.markup import strict_container_hrefs
 from fieldbook.plans import graph as plans
+from tests.conftest import duck, same_rows
 
 BAD_ESCAPE = re.compile(r"%(?![0-9A-Fa-f]{2})")
 
@@ -133,3 +134,10 @@ def test_link_hubs(spark, case):
             for i, t in enumerate(order)]
     assert [g[:4] + g[5:] for g in got] == [w[:4] + w[5:] for w in want]
     assert all(abs(g[4] - w[4]) < 1e-12 for g, w in zip(got, want))
+
+
+@pytest.mark.parametrize("name", ["page_records", "repeated_page_records"])
+def test_against_sql(spark, case, name):
+    data_dir, _ = case
+    same_rows(getattr(plans, name)(spark, data_dir).collect(),
+              duck(data_dir, getattr(plans, name.upper() + "_SQL")))
