@@ -12,8 +12,10 @@ the rank of nodes without links is lost each round.
 Physical layout.  The graph is built once as
 
 * ``nodes`` (page, out_degree), hash-partitioned by page, and
-* ``edges`` (src, dst, weight), hash-partitioned by src with the same count,
-  where ``weight`` counts how often ``dst`` appears in ``src``'s merged list.
+* ``edges`` (src, salt, dst, weight), hash-partitioned by (src, salt) with
+  the same count, where ``weight`` counts how often ``dst`` appears in
+  ``src``'s merged list and ``salt`` splits the links of a source with more
+  links than an even share of one partition over several partitions.
 
 Both are first checkpointed to the shared folder (cutting the lineage back
 to markup parsing, so a lost executor never re-parses pages), then
@@ -24,8 +26,9 @@ contributions are summed per target with a map-side partial aggregate (hub
 pages that receive a large share of all links arrive as one partial sum per
 partition), and the new ranks are the nodes joined with that inflow, which
 is already partitioned by page.  The edges, the largest table, never move
-after the build.  Out-degree is bounded by one page's markup, so
-partitioning the edges by source does not concentrate a hot key.  Every
+after the build.  A source holding a large share of all links (say a name
+repeated on very many lines) has its links salted over several partitions,
+and its share is sent to each of them, so no task holds a hot source.  Every
 round's state is checkpointed, which cuts the lineage and survives executor
 loss; only scalars (N, m, totals) reach the driver, from one small
 aggregate over the stored N-row state per round.
@@ -49,9 +52,10 @@ DROP = "drop"
 @dataclass
 class LinkGraph:
     nodes: DataFrame      # page, out_degree
-    edges: DataFrame      # src, dst, weight
+    edges: DataFrame      # src, salt, dst, weight
     n_nodes: int
     partitions: int
+    edges_per_task: int   # a source with more links is split over several salts
 
     def release(self) -> None:
         """Drop the persisted tables once no result depends on them lazily."""
@@ -87,17 +91,40 @@ def build_link_graph(adjacency: DataFrame, include_targets: bool = True,
         names = names.unionByName(edges.select(F.col("dst").alias("page")))
     nodes = (names.distinct()
              .join(degree.withColumnRenamed("src", "page"), "page", "left")
-             .select("page", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree")))
-    return stored_graph(nodes.checkpoint(eager=True), edges, parts)
+             .select("page", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"))
+             .checkpoint(eager=True))
+    n_edges = edges.count()
+    per_task = max(1, -(-n_edges // parts))
+    salted = (edges.join(degree, "src")
+              .select("src", salt_of_edge(F.col("dst"), F.col("out_degree"), per_task)
+                      .alias("salt"), "dst", "weight")
+              .checkpoint(eager=True))
+    return stored_graph(nodes, salted, parts, per_task)
+
+
+def salt_count(out_degree: F.Column, edges_per_task: int) -> F.Column:
+    """How many parts a source's links are split into: one per ``edges_per_task`` links."""
+    return F.greatest(F.lit(1), F.ceil(out_degree / F.lit(edges_per_task))).cast("int")
+
 
+def salt_of_edge(dst: F.Column, out_degree: F.Column, edges_per_task: int) -> F.Column:
+    """The part of its source's links an edge belongs to, spread by the target's hash."""
+    return F.pmod(F.xxhash64(dst), salt_count(out_degree, edges_per_task)).cast("int")
 
-def stored_graph(nodes: DataFrame, edges: DataFrame, partitions: int) -> LinkGraph:
-    """Lay out materialized node and edge tables for ranking: partitioned and persisted."""
+
+def stored_graph(nodes: DataFrame, edges: DataFrame, partitions: int,
+                 edges_per_task: int) -> LinkGraph:
+    """Lay out materialized node and edge tables for ranking: partitioned and persisted.
+
+    Edges are partitioned by (src, salt): the links of a source with more
+    than ``edges_per_task`` of them are spread over several partitions
+    instead of landing in one task.
+    """
     nodes = nodes.repartition(partitions, "page").persist(StorageLevel.MEMORY_AND_DISK)
-    edges = edges.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = edges.repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     edges.count()
-    return LinkGraph(nodes, edges, n, partitions)
+    return LinkGraph(nodes, edges, n, partitions, edges_per_task)
 
 
 def initial_state(graph: LinkGraph) -> DataFrame:
@@ -108,9 +135,12 @@ def initial_state(graph: LinkGraph) -> DataFrame:
 
 def rank_inflow(graph: LinkGraph, state: DataFrame) -> DataFrame:
     """(page, inflow): rank arriving over incoming links; nodes receiving none are absent."""
+    # a source split over several salts sends its share to each of its parts
+    salts = F.sequence(F.lit(0), salt_count(F.col("out_degree"), graph.edges_per_task) - 1)
     senders = state.where(F.col("out_degree") > 0).select(
-        F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
-    return (graph.edges.join(senders, "src")
+        F.col("page").alias("src"), F.explode(salts).alias("salt"),
+        (F.col("rank") / F.col("out_degree")).alias("share"))
+    return (graph.edges.join(senders, ["src", "salt"])
             .groupBy("dst").agg(F.sum(F.col("share") * F.col("weight")).alias("inflow"))
             .withColumnRenamed("dst", "page"))
 

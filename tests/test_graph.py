@@ -296,3 +296,24 @@ def test_ranking_continues_from_rank_state_text(spark, sf001, scratch):
     assert lines == len(direct)
     top = plans.run_ranking_from_text(spark, scratch + "/r10", scratch + "/r11", k=5)
     assert [x.position for x in top.collect()] == [1, 2, 3, 4, 5]
+
+
+def test_hot_source_is_split_and_ranks_stay_exact(spark):
+    # made-up graph: one page links to 1200 targets, 60 others link to a few each
+    rows = [("HUB", [f"T{i}" for i in range(1200)])]
+    rows += [(f"P{i}", [f"T{i}", f"P{(i + 1) % 60}", "HUB"]) for i in range(60)]
+    adjacency = spark.createDataFrame(rows, "page string, links array<string>")
+    graph = r.build_link_graph(adjacency, partitions=8)
+    spread_over = (graph.edges.where("src = 'HUB'")
+                   .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert graph.edges_per_task < 1200 and spread_over >= 4
+    state, _ = r.pagerank(graph)
+    got = {x.page: x.rank for x in state.collect()}
+    nodes = {p: links for p, links in rows}
+    for links in list(nodes.values()):
+        for t in links:
+            nodes.setdefault(t, [])
+    expected = _brute_force_pagerank(nodes, 0.15, "redistribute", 10)
+    assert got.keys() == expected.keys()
+    assert all(got[p] == pytest.approx(expected[p], rel=1e-9) for p in got)
+    graph.release()
