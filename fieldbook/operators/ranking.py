@@ -93,13 +93,14 @@ def build_link_graph(adjacency: DataFrame, include_targets: bool = True,
              .join(degree.withColumnRenamed("src", "page"), "page", "left")
              .select("page", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"))
              .checkpoint(eager=True))
-    n_edges = edges.count()
-    per_task = max(1, -(-n_edges // parts))
-    salted = (edges.join(degree, "src")
+    # N and the number of links from one small aggregate over the node table,
+    # never a pass over the edges just to count them
+    figures = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("links")).first()
+    per_task = max(1, -(-int(figures.links or 0) // parts))
+    salted = (edges.join(nodes.select(F.col("page").alias("src"), "out_degree"), "src")
               .select("src", salt_of_edge(F.col("dst"), F.col("out_degree"), per_task)
-                      .alias("salt"), "dst", "weight")
-              .checkpoint(eager=True))
-    return stored_graph(nodes, salted, parts, per_task)
+                      .alias("salt"), "dst", "weight"))
+    return stored_graph(nodes, salted, parts, per_task, int(figures.n))
 
 
 def salt_count(out_degree: F.Column, edges_per_task: int) -> F.Column:
@@ -113,18 +114,22 @@ def salt_of_edge(dst: F.Column, out_degree: F.Column, edges_per_task: int) -> F.
 
 
 def stored_graph(nodes: DataFrame, edges: DataFrame, partitions: int,
-                 edges_per_task: int) -> LinkGraph:
-    """Lay out materialized node and edge tables for ranking: partitioned and persisted.
+                 edges_per_task: int, n_nodes: int | None = None) -> LinkGraph:
+    """Lay out stored node and edge tables for ranking: partitioned and persisted.
 
     Edges are partitioned by (src, salt): the links of a source with more
     than ``edges_per_task`` of them are spread over several partitions
-    instead of landing in one task.
+    instead of landing in one task.  Both inputs must read from stored data
+    (checkpoints or files), so a lost cached block is rebuilt from storage.
+    Each cache is filled once here: the planner only sees the partitioning
+    of a filled cache, and filling it is the layout work itself.
     """
     nodes = nodes.repartition(partitions, "page").persist(StorageLevel.MEMORY_AND_DISK)
     edges = edges.repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-    n = nodes.count()
+    counted = nodes.count()
     edges.count()
-    return LinkGraph(nodes, edges, n, partitions, edges_per_task)
+    return LinkGraph(nodes, edges, n_nodes if n_nodes is not None else counted, partitions,
+                     edges_per_task)
 
 
 def initial_state(graph: LinkGraph) -> DataFrame:

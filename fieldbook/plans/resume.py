@@ -34,7 +34,7 @@ def _load_or_build_graph(page_lines: DataFrame, work_dir: str) -> r.LinkGraph:
         saved = json.loads(workspace.read_marker(spark, marker))
         return r.stored_graph(spark.read.parquet(saved["nodes"]),
                               spark.read.parquet(saved["edges"]), parts,
-                              int(saved["edges_per_task"]))
+                              int(saved["edges_per_task"]), int(saved["n_nodes"]))
     workspace.checkpoint_root(spark)
     graph = r.build_link_graph(g.page_adjacency(g.parse_records(page_records(page_lines))))
     tag = uuid.uuid4().hex[:12]

@@ -99,6 +99,22 @@ def test_pagerank_ranks_sum_to_one_on_any_partition_count(spark, sf001):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-15 for k in a)
 
 
+def _planned_exchanges(df) -> list[str]:
+    """Exchanges the planner adds to ``df`` itself; cached inputs are leaves and not entered."""
+    root = df._jdf.queryExecution().executedPlan()
+    if root.nodeName() == "AdaptiveSparkPlan":
+        root = root.executedPlan()
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        text = node.simpleString(25)
+        if node.nodeName() == "Exchange" and "ENSURE_REQUIREMENTS" in text:
+            found.append(text)
+        children = node.children()
+        stack += [children.apply(i) for i in range(children.size())]
+    return found
+
+
 def test_rank_round_moves_neither_edges_nor_nodes(spark, sf001):
     adjacency = graph_plans.page_adjacency(spark, sf001)
     graph = r.build_link_graph(adjacency)
@@ -106,11 +122,14 @@ def test_rank_round_moves_neither_edges_nor_nodes(spark, sf001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(r.rank_step(graph, state, 0.15, 0.0))
+        step = r.rank_step(graph, state, 0.15, 0.0)
+        plan = _plan(step)
+        planned = _planned_exchanges(step)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         graph.release()
-    planned = [line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line]
     # only the senders' shares and the summed inflow are exchanged
     assert len(planned) == 2, planned
+    assert any("src" in x and "salt" in x for x in planned)
+    assert any("dst" in x for x in planned)
     assert "InMemoryTableScan" in plan
