@@ -56,6 +56,7 @@ class LinkGraph:
     n_nodes: int
     partitions: int
     edges_per_task: int   # a source with more links is split over several salts
+    salted: bool = False  # whether any source is split at all
 
     def release(self) -> None:
         """Drop the persisted tables once no result depends on them lazily."""
@@ -93,14 +94,19 @@ def build_link_graph(adjacency: DataFrame, include_targets: bool = True,
              .join(degree.withColumnRenamed("src", "page"), "page", "left")
              .select("page", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"))
              .checkpoint(eager=True))
-    # N and the number of links from one small aggregate over the node table,
-    # never a pass over the edges just to count them
-    figures = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("links")).first()
+    # N, the number of links and the largest out-degree from one small
+    # aggregate over the node table, never a pass over the edges to count them
+    figures = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("links"),
+                        F.max("out_degree").alias("widest")).first()
     per_task = max(1, -(-int(figures.links or 0) // parts))
+    if int(figures.widest or 0) <= per_task:
+        # no source holds more than an even share of a partition: no salting
+        plain = edges.select("src", F.lit(0).alias("salt"), "dst", "weight")
+        return stored_graph(nodes, plain, parts, per_task, int(figures.n), salted=False)
     salted = (edges.join(nodes.select(F.col("page").alias("src"), "out_degree"), "src")
               .select("src", salt_of_edge(F.col("dst"), F.col("out_degree"), per_task)
                       .alias("salt"), "dst", "weight"))
-    return stored_graph(nodes, salted, parts, per_task, int(figures.n))
+    return stored_graph(nodes, salted, parts, per_task, int(figures.n), salted=True)
 
 
 def salt_count(out_degree: F.Column, edges_per_task: int) -> F.Column:
@@ -114,7 +120,8 @@ def salt_of_edge(dst: F.Column, out_degree: F.Column, edges_per_task: int) -> F.
 
 
 def stored_graph(nodes: DataFrame, edges: DataFrame, partitions: int,
-                 edges_per_task: int, n_nodes: int | None = None) -> LinkGraph:
+                 edges_per_task: int, n_nodes: int | None = None,
+                 salted: bool = True) -> LinkGraph:
     """Lay out stored node and edge tables for ranking: partitioned and persisted.
 
     Edges are partitioned by (src, salt): the links of a source with more
@@ -124,12 +131,13 @@ def stored_graph(nodes: DataFrame, edges: DataFrame, partitions: int,
     Each cache is filled once here: the planner only sees the partitioning
     of a filled cache, and filling it is the layout work itself.
     """
+    keys = ["src", "salt"] if salted else ["src"]
     nodes = nodes.repartition(partitions, "page").persist(StorageLevel.MEMORY_AND_DISK)
-    edges = edges.repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = edges.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     counted = nodes.count()
     edges.count()
     return LinkGraph(nodes, edges, n_nodes if n_nodes is not None else counted, partitions,
-                     edges_per_task)
+                     edges_per_task, salted)
 
 
 def initial_state(graph: LinkGraph) -> DataFrame:
@@ -140,12 +148,17 @@ def initial_state(graph: LinkGraph) -> DataFrame:
 
 def rank_inflow(graph: LinkGraph, state: DataFrame) -> DataFrame:
     """(page, inflow): rank arriving over incoming links; nodes receiving none are absent."""
-    # a source split over several salts sends its share to each of its parts
-    salts = F.sequence(F.lit(0), salt_count(F.col("out_degree"), graph.edges_per_task) - 1)
-    senders = state.where(F.col("out_degree") > 0).select(
-        F.col("page").alias("src"), F.explode(salts).alias("salt"),
-        (F.col("rank") / F.col("out_degree")).alias("share"))
-    return (graph.edges.join(senders, ["src", "salt"])
+    share = (F.col("rank") / F.col("out_degree")).alias("share")
+    if graph.salted:
+        # a source split over several salts sends its share to each of its parts
+        salts = F.sequence(F.lit(0), salt_count(F.col("out_degree"), graph.edges_per_task) - 1)
+        senders = state.where(F.col("out_degree") > 0).select(
+            F.col("page").alias("src"), F.explode(salts).alias("salt"), share)
+        keys = ["src", "salt"]
+    else:
+        senders = state.where(F.col("out_degree") > 0).select(F.col("page").alias("src"), share)
+        keys = ["src"]
+    return (graph.edges.join(senders, keys)
             .groupBy("dst").agg(F.sum(F.col("share") * F.col("weight")).alias("inflow"))
             .withColumnRenamed("dst", "page"))
 

@@ -34,7 +34,8 @@ def _load_or_build_graph(page_lines: DataFrame, work_dir: str) -> r.LinkGraph:
         saved = json.loads(workspace.read_marker(spark, marker))
         return r.stored_graph(spark.read.parquet(saved["nodes"]),
                               spark.read.parquet(saved["edges"]), parts,
-                              int(saved["edges_per_task"]), int(saved["n_nodes"]))
+                              int(saved["edges_per_task"]), int(saved["n_nodes"]),
+                              bool(saved["salted"]))
     workspace.checkpoint_root(spark)
     graph = r.build_link_graph(g.page_adjacency(g.parse_records(page_records(page_lines))))
     tag = uuid.uuid4().hex[:12]
@@ -43,7 +44,7 @@ def _load_or_build_graph(page_lines: DataFrame, work_dir: str) -> r.LinkGraph:
     graph.edges.write.parquet(edges_path)
     workspace.write_marker(spark, marker, json.dumps(
         {"nodes": nodes_path, "edges": edges_path, "n_nodes": graph.n_nodes,
-         "edges_per_task": graph.edges_per_task}))
+         "edges_per_task": graph.edges_per_task, "salted": graph.salted}))
     return graph
 
 

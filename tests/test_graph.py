@@ -306,7 +306,7 @@ def test_hot_source_is_split_and_ranks_stay_exact(spark):
     graph = r.build_link_graph(adjacency, partitions=8)
     spread_over = (graph.edges.where("src = 'HUB'")
                    .select(F.spark_partition_id().alias("p")).distinct().count())
-    assert graph.edges_per_task < 1200 and spread_over >= 4
+    assert graph.salted and graph.edges_per_task < 1200 and spread_over >= 4
     state, _ = r.pagerank(graph)
     got = {x.page: x.rank for x in state.collect()}
     nodes = {p: links for p, links in rows}

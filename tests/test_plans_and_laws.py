@@ -130,6 +130,5 @@ def test_rank_round_moves_neither_edges_nor_nodes(spark, sf001):
         graph.release()
     # only the senders' shares and the summed inflow are exchanged
     assert len(planned) == 2, planned
-    assert any("src" in x and "salt" in x for x in planned)
-    assert any("dst" in x for x in planned)
+    assert any("src" in x for x in planned) and any("dst" in x for x in planned)
     assert "InMemoryTableScan" in plan
