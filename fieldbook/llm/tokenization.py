@@ -1,7 +1,7 @@
 """Token ids of whole text columns with a ready-made tokenizer file.
 
-Prose repeats its words, so a slice of rows is cut at spaces between words and
-each distinct piece is encoded once.  A cut lies only before a single space
+Prose repeats its words, so a slice of rows is cut at spaces between words, and
+a process encodes each distinct piece once as long as it remembers it.  A cut lies only before a single space
 that follows a printable ASCII character, or that stands between any character
 and a printable ASCII one; there, every tokenizer that splits text at spaces
 before merging gives the same ids for the pieces as for the whole text.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ import pyarrow as pa
 from fieldbook.llm.words import span_hashes, text_bytes
 
 #: Text bytes to encode together: large enough for words to repeat.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
+#: Pieces whose ids a process remembers (about 40 bytes each).
+KNOWN_PIECES = 1 << 20
 
 
 @lru_cache(maxsize=4)
@@ -53,6 +56,51 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.searchsorted(starts, bounds)
 
 
+class PieceIds:
+    """Ids of pieces met before, by hash; starts anew when it holds too many pieces."""
+
+    def __init__(self, tokenizer, most: int = KNOWN_PIECES):
+        self.tokenizer, self.most = tokenizer, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands or belongs, and whether it is known."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == hashes[inside]
+        return at, known
+
+    def learn(self, hashes: np.ndarray, read) -> np.ndarray:
+        """Make all of the sorted, distinct ``hashes`` known and return their places.
+
+        ``read`` gives the texts of the pieces at some indexes.
+        """
+        if len(self.hashes) > self.most:
+            self._clear()
+        at, known = self.find(hashes)
+        if known.all():
+            return at
+        new = np.flatnonzero(~known)
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(read(new), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        self.at = np.insert(self.at, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.ids = np.concatenate([self.ids, ids])
+        return np.searchsorted(self.hashes, hashes)
+
+
+@lru_cache(maxsize=2)
+def _known_pieces(path: str) -> PieceIds:
+    return PieceIds(load_tokenizer(path))
+
+
 def encode_column(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all rows (uint32) one after another, and each row's bounds in them.
 
@@ -63,14 +111,15 @@ def encode_column(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
     ends = np.append(starts[1:], len(data))
-    _, chosen, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    pieces = [raw[a:b].decode() for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)]
-    encoded = [e.ids for e in load_tokenizer(path).encode_batch_fast(pieces, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    known = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-    at = np.cumsum(sizes) - sizes
-    lengths = sizes[which]
+    hashes, chosen, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+
+    def read(rows: np.ndarray) -> list[str]:
+        spans = zip(starts[chosen[rows]].tolist(), ends[chosen[rows]].tolist(), strict=True)
+        return [data[a:b].tobytes().decode() for a, b in spans]
+
+    pieces = _known_pieces(path)
+    places = pieces.learn(hashes, read)[which]
+    lengths = pieces.sizes[places]
     ends_out = np.cumsum(lengths)
-    take = np.repeat(at[which] - (ends_out - lengths), lengths) + np.arange(int(ends_out[-1]))
-    return known[take], np.concatenate([[0], ends_out])[first]
+    take = np.repeat(pieces.at[places] - (ends_out - lengths), lengths) + np.arange(int(ends_out[-1]))
+    return pieces.ids[take], np.concatenate([[0], ends_out])[first]
