@@ -97,7 +97,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for links (a, b): the smallest node that links lead to.
 
     Every round takes the smallest label among a node's neighbours and then
-    follows labels one step, so long chains shrink quickly.  Labels are stored
+    follows labels two steps, so long chains shrink quickly.  Labels are stored
     after each round; only the number of changes reaches the driver.
     """
     edges = stored(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
@@ -109,8 +109,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         closer = labels.join(near, "node").select("node", F.col("component").alias("before"),
                                                   F.least("component", "near").alias("component"))
         above = labels.select(F.col("node").alias("component"), F.col("component").alias("above"))
-        moved = stored(closer.join(above, "component")
-                       .select("node", "before", F.least("component", "above").alias("component")), "components")
+        for _ in range(2):
+            closer = closer.join(above, "component").select("node", "before", F.col("above").alias("component"))
+        moved = stored(closer, "components")
         labels = moved.select("node", "component")
         if moved.filter("component < before").isEmpty():
             return labels

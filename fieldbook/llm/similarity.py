@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.repeats import (
@@ -42,6 +42,10 @@ BAND_FACTOR = 4
 PARTS_PER_FEATURE = 2.6
 #: Counters of how often signatures occur, a fixed 2 MB in all.
 COUNTER_BITS = 18
+#: Times that every set is compared with one other before all that are still apart.
+DRAWS = 3
+#: Smallest hashes of a set that tell which partner to try first.
+SKETCH_SIZE = 8
 #: Bit map of sets to compare, a fixed 2 MB.
 NODE_FILTER_BITS = 24
 SET_SCHEMA = "doc_id long, n_shingles long, node long, segment long, counts binary"
@@ -203,7 +207,10 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given nodes and a few others, made again from the texts."""
+    """(node, sketch, shingles) of the given nodes and a few others, made again from the texts.
+
+    The sketch holds the smallest hashes.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(hash_filter(nodes, NODE_FILTER_BITS))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,22 +220,50 @@ def _sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
             found = in_filter(shared.value, np.fromiter(sets, np.int64, len(sets)))
             chosen = {node: s.tobytes() for (node, s), f in zip(sets.items(), found, strict=True) if f and node not in seen}
             seen.update(chosen)
-            yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.int64()), pa.array(chosen.values(), pa.binary())],
-                                             ["node", "shingles"])
+            sketches = [sets[node][:SKETCH_SIZE].view(np.int64) for node in chosen]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chosen, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(chosen.values(), pa.binary())],
+                ["node", "sketch", "shingles"])
+
+    schema = "node long, sketch array<long>, shingles binary"
+    return documents.select("text").mapInArrow(work, schema).dropDuplicates(["node"])
+
+
+def _placed(shared: DataFrame, sets: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``shared`` (key, member, size) with each member's sketch and the component it is known to be in."""
+    placed = shared.join(sets.select(F.col("node").alias("member"), "sketch"), "member")
+    if components is None:
+        return placed.withColumn("component", F.col("member"))
+    return (placed.join(components.withColumnRenamed("node", "member"), "member", "left")
+            .withColumn("component", F.coalesce("component", "member")))
 
-    return documents.select("text").mapInArrow(work, "node long, shingles binary").dropDuplicates(["node"])
+
+def _fits(a: str, b: str) -> Column:
+    """Whether two set sizes allow the sets to be similar."""
+    return (F.col(a) * SIMILAR[1] >= F.col(b) * SIMILAR[0]) & (F.col(b) * SIMILAR[1] >= F.col(a) * SIMILAR[0])
+
+
+def _partners(placed: DataFrame, draw: int) -> DataFrame:
+    """At most one pair (a, b) for each member b, with a member of another component.
+
+    Each signature draws one of its members; a member takes the one among those
+    drawn that has most of its smallest shingle hashes, most likely a near duplicate.
+    """
+    drawn = placed.groupBy("key").agg(
+        F.min_by(F.struct("member", "size", "component", "sketch"), F.xxhash64("member", F.lit(draw))).alias("other"))
+    common = F.size(F.array_intersect("sketch", "other.sketch"))
+    return (placed.join(drawn, "key")
+            .filter((F.col("component") != F.col("other.component")) & _fits("size", "other.size"))
+            .groupBy(F.col("member").alias("b"))
+            .agg(F.max_by("other.member", F.struct(common, "key")).alias("a")).select("a", "b"))
 
 
-def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a signature but are not known to be in one component."""
-    known = components.withColumnRenamed("node", "member")
-    placed = shared.join(known, "member", "left").select(
-        "key", "member", "size", F.coalesce("component", "member").alias("component"))
+def _apart(placed: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that share a signature."""
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rows = stored(placed.join(mixed.select("key"), "key"), "open-signatures")
+    rows = stored(placed.drop("sketch").join(mixed.select("key"), "key"), "open-signatures")
     a, b = rows.alias("a"), rows.alias("b")
-    fits = (F.col("a.size") * SIMILAR[1] >= F.col("b.size") * SIMILAR[0]) & (F.col("b.size") * SIMILAR[1] >= F.col("a.size") * SIMILAR[0])
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & fits)
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _fits("a.size", "b.size"))
             .select(F.col("a.member").alias("a"), F.col("b.member").alias("b")).distinct())
 
 
@@ -237,10 +272,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     Documents are linked when their sets of five-word shingles, in any ASCII
     case, are similar; ``component_id`` is the smallest doc_id that links lead
-    to.  Equal sets are one node, so copies cost nothing further.  First every
-    node is compared with the smallest one it shares a signature with, which
-    joins most of a group without forming its pairs; then all that share a
-    signature across groups are compared.  Null and empty texts have empty sets
+    to.  Equal sets are one node, so copies cost nothing further.  A few
+    times, every node is compared with one other that shares a signature, which
+    joins a group without forming its pairs; then all nodes that share a
+    signature and are still apart are compared.  Null and empty texts have empty sets
     and stay alone, null ids join groups but never name them, repeated rows are
     copies, and other columns are ignored.
     """
@@ -249,11 +284,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     counts = _summed_counts(rows.filter("segment IS NOT NULL").select("segment", "counts"))
     shared = stored(rows_of_shared_keys(_signed(texts, counts), distinct=True), "shared-signatures")
     sets = stored(_sets_of(texts, shared.select("member").distinct()), "candidate-sets")
-    nearest = (shared.filter("member != leader").groupBy(F.col("member").alias("b"))
-               .agg(F.min("leader").alias("a")).select("a", "b"))
-    links = stored(_linked(nearest, sets), "links")
-    more = stored(_linked(_apart(shared, connected_components(links)), sets), "links")
-    components = connected_components(links.union(more))
+    links, components = None, None
+    for draw in range(DRAWS):
+        found = stored(_linked(_partners(_placed(shared, sets, components), draw), sets), "links")
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
+    links = links.union(stored(_linked(_apart(_placed(shared, sets, components)), sets), "links"))
+    components = connected_components(links)
 
     placed = (rows.filter("segment IS NULL").select("doc_id", "n_shingles", "node").join(components, "node", "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component")))
