@@ -6,9 +6,10 @@ differ, and a set signs itself with the hash of its features in a part: similar
 sets share some signature.  How many parts there are depends on the band of set
 sizes; sets near the lower edge of a band also sign for the band below.  Parts
 left empty say nothing, and among the others a set needs only as many signatures
-as features may differ, plus one, if all sets prefer them in one common order.
-That order puts signatures seen often last, so passages that many documents
-share hardly ever bring two of them together.
+as features may differ, and some more, if all sets prefer them in one common
+order: similar sets then share at least those more.  The order puts signatures
+seen often last.  So passages that many documents share seldom give two of them
+enough common signatures.
 
 Candidate pairs are then compared exactly.
 """
@@ -39,16 +40,15 @@ SIMILAR = (75, 100)
 #: Smaller sets give every feature a part of its own.
 SMALL = 64
 BAND_FACTOR = 4
-PARTS_PER_FEATURE = 2.6
+PARTS_PER_FEATURE = 5
 #: Counters of how often signatures occur, a fixed 2 MB in all.
 COUNTER_BITS = 18
-#: Times that every set is compared with one other before all that are still apart.
+#: Times that every set is compared with a few others before all that are still apart.
 DRAWS = 3
-#: Smallest hashes of a set that tell which partner to try first.
-SKETCH_SIZE = 8
+PARTNERS = 3
 #: Bit map of sets to compare, a fixed 2 MB.
 NODE_FILTER_BITS = 24
-SET_SCHEMA = "doc_id long, n_shingles long, node long, segment long, counts binary"
+SET_SCHEMA = "doc_id long, n_shingles long, node long, least_shared int, segment long, counts binary"
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -95,21 +95,25 @@ def _part_signatures(shingles: np.ndarray, band: int) -> np.ndarray:
     return mix(np.add.reduceat(shingles, begins) ^ salt)
 
 
-def _all_signatures(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Signatures per band, and how many of them a set needs.
+def _all_signatures(shingles: np.ndarray) -> tuple[list[np.ndarray], int]:
+    """Signatures for each band, and how many of the chosen ones any similar set shares.
 
     Should the features crowd into so few parts that all of these could differ,
     the set also signs with single features, as any such partner does.
     """
     if not len(shingles):
-        return
-    needed = len(shingles) // 3 + 1
-    bands = _bands(len(shingles))
-    for band in bands:
-        signatures = _part_signatures(shingles, band)
-        yield signatures, needed
-        if len(signatures) < needed and 0 not in bands:
-            yield _part_signatures(shingles, 0), needed
+        return [], 0
+    differing, more, bands = len(shingles) // 3, _more(len(shingles)), _bands(len(shingles))
+    found = [_part_signatures(shingles, band) for band in bands]
+    least = min(more, *(max(1, len(f) - differing) for f in found))
+    if 0 not in bands and any(len(f) <= differing for f in found):
+        found.append(_part_signatures(shingles, 0))
+    return found, least
+
+
+def _more(size: int) -> int:
+    """Signatures a set chooses beyond the number of features that may differ."""
+    return max(1, size // 10)
 
 
 def _counter(signatures: np.ndarray) -> np.ndarray:
@@ -117,9 +121,9 @@ def _counter(signatures: np.ndarray) -> np.ndarray:
 
 
 def signatures_of(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The signatures a set is found by, rarest first in the order all sets share."""
-    chosen = [shingles[:0]]
-    for signatures, needed in _all_signatures(shingles):
+    """The signatures a set is found by: in each band the rarest, in the order all sets share."""
+    chosen, needed = [shingles[:0]], len(shingles) // 3 + _more(len(shingles))
+    for signatures in _all_signatures(shingles)[0]:
         if len(signatures) > needed:
             order = np.lexsort((signatures, counts[_counter(signatures)]))
             signatures = signatures[order[:needed]]
@@ -128,26 +132,29 @@ def signatures_of(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sets_and_counts(documents: DataFrame) -> DataFrame:
-    """One row per document with its set's size and node, and rows of signature counts per task."""
+    """One row per document that describes its set, and rows of signature counts per task."""
+    names = ["doc_id", "n_shingles", "node", "least_shared", "segment", "counts"]
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
         for part in text_slices(batches):
             sets = shingle_sets(part.column("text"))
             nodes = [node_of(s) if len(s) else None for s in sets]
+            least = []
             for node, shingles in zip(nodes, sets, strict=True):
+                signatures, shared = _all_signatures(shingles)
+                least.append(shared)
                 if node is not None and node not in seen:
                     seen.add(node)
-                    for signatures, _ in _all_signatures(shingles):
-                        np.add.at(counts, _counter(signatures), 1)
-            none = pa.nulls(len(sets))
+                    for own in signatures:
+                        np.add.at(counts, _counter(own), 1)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 none.cast(pa.int64()), none.cast(pa.binary())], ["doc_id", "n_shingles", "node", "segment", "counts"])
+                 pa.array(least, pa.int32()), pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())], names)
         none = pa.nulls(SEGMENTS, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(SEGMENTS), pa.int64()),
-             pa.array([c.astype(np.uint32).tobytes() for c in np.split(counts, SEGMENTS)], pa.binary())],
-            ["doc_id", "n_shingles", "node", "segment", "counts"])
+            [none, none, none, none.cast(pa.int32()), pa.array(range(SEGMENTS), pa.int64()),
+             pa.array([c.astype(np.uint32).tobytes() for c in np.split(counts, SEGMENTS)], pa.binary())], names)
 
     return stored(documents.mapInArrow(work, SET_SCHEMA), "shingle-sets")
 
@@ -169,30 +176,45 @@ def _summed_counts(parts: DataFrame) -> np.ndarray:
 
 
 def _signed(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(key, member, size): every signature of every different set of a task."""
+    """(key, member): every signature of every different set of a task."""
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in text_slices(batches):
-            keys, members, sizes = [np.zeros(0, np.uint64)], [], []
+            keys, members = [np.zeros(0, np.uint64)], []
             for shingles in shingle_sets(part.column("text")):
                 node = node_of(shingles)
                 if node not in seen and len(shingles):
                     seen.add(node)
                     keys.append(signatures_of(shingles, shared.value))
                     members.append(node)
-                    sizes.append(len(shingles))
             times = [len(k) for k in keys[1:]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(members, np.int64), times)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), times))], ["key", "member", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
+                                              pa.array(np.repeat(np.array(members, np.int64), times))], ["key", "member"])
 
-    return documents.select("text").mapInArrow(work, "key long, member long, size int")
+    return documents.select("text").mapInArrow(work, "key long, member long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose ``sets`` (node, shingles) are similar."""
+def _sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the given nodes and a few others, made again from the texts."""
+    shared = documents.sparkSession.sparkContext.broadcast(hash_filter(nodes, NODE_FILTER_BITS))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for part in text_slices(batches):
+            sets = {node_of(s): s for s in shingle_sets(part.column("text")) if len(s)}
+            found = in_filter(shared.value, np.fromiter(sets, np.int64, len(sets)))
+            chosen = {node: s.tobytes() for (node, s), f in zip(sets.items(), found, strict=True) if f and node not in seen}
+            seen.update(chosen)
+            yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.int64()), pa.array(chosen.values(), pa.binary())],
+                                             ["node", "shingles"])
+
+    return documents.select("text").mapInArrow(work, "node long, shingles binary")
+
+
+def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the candidate ``pairs`` (a, b) whose sets are similar, some of them more than once."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = np.zeros(batch.num_rows, bool)
@@ -202,40 +224,34 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 similar[k] = SIMILAR[1] * both >= SIMILAR[0] * (len(a) + len(b) - both)
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    of_a, of_b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(work, "a long, b long")
+    pairs = stored(pairs, "candidate-pairs")
+    of_a, of_b = (_sets_of(documents, pairs.select(F.col(x).alias("node"))).toDF(x, f"of_{x}") for x in "ab")
+    found = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(work, "a long, b long")
+    return stored(found, "links")
 
 
-def _sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, sketch, shingles) of the given nodes and a few others, made again from the texts.
+def _candidates(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """(member, size, least_shared, shared_part) of sets that share enough signatures to have a partner.
 
-    The sketch holds the smallest hashes.
+    A partner has at least three quarters of the size, which bounds the least
+    number of common signatures, unless some set's features are crowded.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(hash_filter(nodes, NODE_FILTER_BITS))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for part in text_slices(batches):
-            sets = {node_of(s): s for s in shingle_sets(part.column("text")) if len(s)}
-            found = in_filter(shared.value, np.fromiter(sets, np.int64, len(sets)))
-            chosen = {node: s.tobytes() for (node, s), f in zip(sets.items(), found, strict=True) if f and node not in seen}
-            seen.update(chosen)
-            sketches = [sets[node][:SKETCH_SIZE].view(np.int64) for node in chosen]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(chosen, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(chosen.values(), pa.binary())],
-                ["node", "sketch", "shingles"])
-
-    schema = "node long, sketch array<long>, shingles binary"
-    return documents.select("text").mapInArrow(work, schema).dropDuplicates(["node"])
+    sets = (rows.filter("node IS NOT NULL").groupBy(F.col("node").alias("member"))
+            .agg(F.first("n_shingles").alias("size"), F.first("least_shared").alias("least_shared")))
+    crowded = not rows.filter(F.col("least_shared") < F.greatest(F.lit(1), F.floor(F.col("n_shingles") / 10))).filter("n_shingles > 0").isEmpty()
+    least = F.lit(1) if crowded else F.greatest(F.lit(1), F.floor(F.col("size") * SIMILAR[0] / SIMILAR[1] / 10))
+    return (shared.groupBy("member").count().join(sets, "member").filter(F.col("count") >= least)
+            .select("member", "size", "least_shared", (F.col("count") / F.col("size")).alias("shared_part")))
 
 
-def _placed(shared: DataFrame, sets: DataFrame, components: DataFrame | None) -> DataFrame:
-    """``shared`` (key, member, size) with each member's sketch and the component it is known to be in."""
-    placed = shared.join(sets.select(F.col("node").alias("member"), "sketch"), "member")
+def _placed(shared: DataFrame, nodes: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``shared`` (key, member) with what ``nodes`` tell of each member and the component it is known to be in."""
     if components is None:
-        return placed.withColumn("component", F.col("member"))
-    return (placed.join(components.withColumnRenamed("node", "member"), "member", "left")
-            .withColumn("component", F.coalesce("component", "member")))
+        nodes = nodes.withColumn("component", F.col("member"))
+    else:
+        nodes = (nodes.join(components.withColumnRenamed("node", "member"), "member", "left")
+                 .withColumn("component", F.coalesce("component", "member")))
+    return shared.select("key", "member").join(nodes, "member")
 
 
 def _fits(a: str, b: str) -> Column:
@@ -244,27 +260,31 @@ def _fits(a: str, b: str) -> Column:
 
 
 def _partners(placed: DataFrame, draw: int) -> DataFrame:
-    """At most one pair (a, b) for each member b, with a member of another component.
+    """A few pairs (a, b) for each member b, with members of other components.
 
-    Each signature draws one of its members; a member takes the one among those
-    drawn that has most of its smallest shingle hashes, most likely a near duplicate.
+    Each signature draws a member that shares many of its own signatures, as the
+    least changed copy of a group does; later draws leave more to chance.  A
+    member takes those who were drawn by most of its signatures.
     """
-    drawn = placed.groupBy("key").agg(
-        F.min_by(F.struct("member", "size", "component", "sketch"), F.xxhash64("member", F.lit(draw))).alias("other"))
-    common = F.size(F.array_intersect("sketch", "other.sketch"))
-    return (placed.join(drawn, "key")
-            .filter((F.col("component") != F.col("other.component")) & _fits("size", "other.size"))
-            .groupBy(F.col("member").alias("b"))
-            .agg(F.max_by("other.member", F.struct(common, "key")).alias("a")).select("a", "b"))
+    chance = (F.xxhash64("member", F.lit(draw)) % 1000) / 1000.0 * (0.2 * draw) + F.col("shared_part")
+    drawn = placed.groupBy("key").agg(F.max_by(F.struct("member", "size", "component"), F.struct(chance, "member")).alias("other"))
+    times = (placed.join(drawn, "key")
+             .filter((F.col("component") != F.col("other.component")) & _fits("size", "other.size"))
+             .groupBy(F.col("member").alias("b"), F.col("other.member").alias("a"), "least_shared").count()
+             .filter("2 * count >= least_shared"))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("count", "a")), asc=False), 1, PARTNERS)
+    return times.groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")
 
 
 def _apart(placed: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different components that share a signature."""
+    """All pairs (a, b) of different components that share as many signatures as similar sets must."""
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rows = stored(placed.drop("sketch").join(mixed.select("key"), "key"), "open-signatures")
+    rows = stored(placed.drop("shared_part").join(mixed.select("key"), "key"), "open-signatures")
     a, b = rows.alias("a"), rows.alias("b")
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _fits("a.size", "b.size"))
-            .select(F.col("a.member").alias("a"), F.col("b.member").alias("b")).distinct())
+            .groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b"))
+            .agg(F.count("*").alias("times"), F.first(F.least("a.least_shared", "b.least_shared")).alias("least"))
+            .filter("times >= least").select("a", "b"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -283,13 +303,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     rows = _sets_and_counts(texts)
     counts = _summed_counts(rows.filter("segment IS NOT NULL").select("segment", "counts"))
     shared = stored(rows_of_shared_keys(_signed(texts, counts), distinct=True), "shared-signatures")
-    sets = stored(_sets_of(texts, shared.select("member").distinct()), "candidate-sets")
+    nodes = stored(_candidates(rows, shared), "candidates")
     links, components = None, None
     for draw in range(DRAWS):
-        found = stored(_linked(_partners(_placed(shared, sets, components), draw), sets), "links")
+        found = _linked(_partners(_placed(shared, nodes, components), draw), texts)
         links = found if links is None else links.union(found)
         components = connected_components(links)
-    links = links.union(stored(_linked(_apart(_placed(shared, sets, components)), sets), "links"))
+    links = links.union(_linked(_apart(_placed(shared, nodes, components)), texts))
     components = connected_components(links)
 
     placed = (rows.filter("segment IS NULL").select("doc_id", "n_shingles", "node").join(components, "node", "left")

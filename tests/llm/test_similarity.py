@@ -71,7 +71,8 @@ def test_similar_sets_always_share_a_signature():
         b = np.concatenate([a[:shared if not extra else size], rng.integers(0, 1 << 63, size // 3 if extra else 0, np.uint64)])
         a, b = np.unique(a), np.unique(b)
         assert 4 * len(np.intersect1d(a, b)) >= 3 * len(np.union1d(a, b))
-        assert len(np.intersect1d(similarity.signatures_of(a, counts), similarity.signatures_of(b, counts)))
+        shared = np.intersect1d(similarity.signatures_of(a, counts), similarity.signatures_of(b, counts))
+        assert len(shared) >= min(similarity._all_signatures(a)[1], similarity._all_signatures(b)[1]) > 0
 
 
 def test_no_documents(spark):
