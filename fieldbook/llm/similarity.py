@@ -43,8 +43,7 @@ BAND_FACTOR = 4
 PARTS_PER_FEATURE = 5
 #: Counters of how often signatures occur, a fixed 2 MB in all.
 COUNTER_BITS = 18
-#: Times that every set is compared with a few others before all that are still apart.
-DRAWS = 3
+#: Sets that every set is compared with before all that are still apart.
 PARTNERS = 3
 #: Bit map of sets to compare, a fixed 2 MB.
 NODE_FILTER_BITS = 24
@@ -244,14 +243,11 @@ def _candidates(rows: DataFrame, shared: DataFrame) -> DataFrame:
             .select("member", "size", "least_shared", (F.col("count") / F.col("size")).alias("shared_part")))
 
 
-def _placed(shared: DataFrame, nodes: DataFrame, components: DataFrame | None) -> DataFrame:
+def _placed(shared: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """``shared`` (key, member) with what ``nodes`` tell of each member and the component it is known to be in."""
-    if components is None:
-        nodes = nodes.withColumn("component", F.col("member"))
-    else:
-        nodes = (nodes.join(components.withColumnRenamed("node", "member"), "member", "left")
-                 .withColumn("component", F.coalesce("component", "member")))
-    return shared.select("key", "member").join(nodes, "member")
+    placed = (nodes.join(components.withColumnRenamed("node", "member"), "member", "left")
+              .withColumn("component", F.coalesce("component", "member")))
+    return shared.select("key", "member").join(placed, "member")
 
 
 def _fits(a: str, b: str) -> Column:
@@ -259,17 +255,16 @@ def _fits(a: str, b: str) -> Column:
     return (F.col(a) * SIMILAR[1] >= F.col(b) * SIMILAR[0]) & (F.col(b) * SIMILAR[1] >= F.col(a) * SIMILAR[0])
 
 
-def _partners(placed: DataFrame, draw: int) -> DataFrame:
-    """A few pairs (a, b) for each member b, with members of other components.
+def _partners(placed: DataFrame) -> DataFrame:
+    """A few pairs (a, b) for each member b.
 
-    Each signature draws a member that shares many of its own signatures, as the
-    least changed copy of a group does; later draws leave more to chance.  A
-    member takes those who were drawn by most of its signatures.
+    Each signature names the member that shares most of its own signatures, as
+    the least changed copy of a group does.  A member takes those who were named
+    by most of its signatures.
     """
-    chance = (F.xxhash64("member", F.lit(draw)) % 1000) / 1000.0 * (0.2 * draw) + F.col("shared_part")
-    drawn = placed.groupBy("key").agg(F.max_by(F.struct("member", "size", "component"), F.struct(chance, "member")).alias("other"))
+    drawn = placed.groupBy("key").agg(F.max_by(F.struct("member", "size"), F.struct("shared_part", "member")).alias("other"))
     times = (placed.join(drawn, "key")
-             .filter((F.col("component") != F.col("other.component")) & _fits("size", "other.size"))
+             .filter((F.col("member") != F.col("other.member")) & _fits("size", "other.size"))
              .groupBy(F.col("member").alias("b"), F.col("other.member").alias("a"), "least_shared").count()
              .filter("2 * count >= least_shared"))
     best = F.slice(F.sort_array(F.collect_list(F.struct("count", "a")), asc=False), 1, PARTNERS)
@@ -292,10 +287,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     Documents are linked when their sets of five-word shingles, in any ASCII
     case, are similar; ``component_id`` is the smallest doc_id that links lead
-    to.  Equal sets are one node, so copies cost nothing further.  A few
-    times, every node is compared with one other that shares a signature, which
-    joins a group without forming its pairs; then all nodes that share a
-    signature and are still apart are compared.  Null and empty texts have empty sets
+    to.  Equal sets are one node, so copies cost nothing further.  Every
+    node is first compared with a few central ones, which joins most of a group
+    without forming its pairs; then all nodes that share enough signatures and
+    are still apart are compared.  Null and empty texts have empty sets
     and stay alone, null ids join groups but never name them, repeated rows are
     copies, and other columns are ignored.
     """
@@ -304,13 +299,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     counts = _summed_counts(rows.filter("segment IS NOT NULL").select("segment", "counts"))
     shared = stored(rows_of_shared_keys(_signed(texts, counts), distinct=True), "shared-signatures")
     nodes = stored(_candidates(rows, shared), "candidates")
-    links, components = None, None
-    for draw in range(DRAWS):
-        found = _linked(_partners(_placed(shared, nodes, components), draw), texts)
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-    links = links.union(_linked(_apart(_placed(shared, nodes, components)), texts))
-    components = connected_components(links)
+    links = _linked(_partners(shared.select("key", "member").join(nodes, "member")), texts)
+    apart = _apart(_placed(shared, nodes, connected_components(links)))
+    components = connected_components(links.union(_linked(apart, texts)))
 
     placed = (rows.filter("segment IS NULL").select("doc_id", "n_shingles", "node").join(components, "node", "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component")))
