@@ -19,6 +19,7 @@ at any depth inside a container contributes its ``href`` value.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from xml.parsers import expat
 
@@ -79,9 +80,17 @@ class _ContainerTracker:
                 self.depth -= 1
 
 
+STANDALONE = '<?xml version="1.0" standalone="yes"?>'
+XML_DECLARATION = re.compile(r"\A<\?xml\s[^>]*\?>")
+
+
 def strict_container_hrefs(html: str | None, tag: str = DEFAULT_TAG,
                            container_id: str | None = DEFAULT_CONTAINER_ID) -> tuple[list[str], bool]:
-    """(hrefs inside containers in document order, whether the whole text is well-formed XML)."""
+    """(hrefs inside containers in document order, whether the whole text is well-formed XML).
+
+    Pages are read as standalone, so an entity that only an external document
+    type could define ends the reading like any other undefined entity.
+    """
     if html is None:
         return [], False
     tracker = _ContainerTracker(tag, container_id)
@@ -89,7 +98,7 @@ def strict_container_hrefs(html: str | None, tag: str = DEFAULT_TAG,
     parser.StartElementHandler = tracker.start
     parser.EndElementHandler = lambda name: tracker.end()
     try:
-        parser.Parse(html, True)
+        parser.Parse(STANDALONE + XML_DECLARATION.sub("", html, count=1), True)
         return tracker.hrefs, True
     except expat.ExpatError:
         return tracker.hrefs, False
@@ -140,7 +149,7 @@ def strict_links_udf(tag: str = DEFAULT_TAG, container_id: str | None = DEFAULT_
             "well_formed": [p[1] for p in parsed],
         })
 
-    return strict_links
+    return strict_links.asNondeterministic()  # so that filters on the result do not parse again
 
 
 def lenient_links_udf(tag: str = DEFAULT_TAG, container_id: str | None = DEFAULT_CONTAINER_ID):
@@ -150,4 +159,4 @@ def lenient_links_udf(tag: str = DEFAULT_TAG, container_id: str | None = DEFAULT
     def lenient_links(html: pd.Series) -> pd.Series:
         return pd.Series([lenient_container_hrefs(h, tag, container_id) for h in html])
 
-    return lenient_links
+    return lenient_links.asNondeterministic()

@@ -16,6 +16,7 @@ distributed ``RandomForestClassifier``.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.parsing import DECIMAL_PATTERN
+from fieldbook.operators.parallelism import TRAINING_PARTITIONS
 from fieldbook.sources.checklists import line_field
 
 LABEL_FIELD = 26
@@ -161,11 +163,19 @@ def split_train_validation(points: DataFrame, train_share: float = 0.8, seed: in
     if key is None:
         train, validation = points.randomSplit([train_share, 1.0 - train_share], seed=seed)
         return train, validation
-    bound = SPLIT_BOUND if train_share == 0.8 else format(int(train_share * 65536), "04x")
+    bound = (SPLIT_BOUND if train_share == 0.8 else "g" if train_share >= 1
+             else format(int(train_share * 65536), "04x"))
     side = in_training(F.col(key), seed=seed, bound=bound)
     return points.where(side), points.where(~side)
 
 
+def settings_signature() -> str:
+    """A digest of everything but the input that decides which forest is trained."""
+    settings = (LABEL_FIELD, PRESENCE_THRESHOLD, FEATURE_FIELDS, sorted(CATEGORICAL_SLOTS.items()), NUM_TREES,
+                MAX_DEPTH, MAX_BINS, SEED, SPLIT_SEED, SPLIT_BOUND, TRAINING_PARTITIONS)
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+
+
 def train_forest(train: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                  max_bins: int = MAX_BINS, seed: int = SEED,
                  max_memory_mb: int = MAX_MEMORY_MB) -> RandomForestClassificationModel:

@@ -97,7 +97,8 @@ def resend_corrections(observations: DataFrame) -> DataFrame:
 
     One row per (station_id, obs_date, element) found in two or more source
     files: n_files, n_values (distinct usable values), and the earliest and
-    the latest loaded usable value (NULL when no copy is usable).  Rows are
+    the latest loaded usable value (NULL when no copy is usable; of values loaded
+    together the smallest is the earliest and the largest the latest).  Rows are
     first reduced per (key, file), so a station with many readings per day
     is spread over tasks and the per-key figures are plain counts and
     arg-min/arg-max aggregates.
@@ -106,17 +107,15 @@ def resend_corrections(observations: DataFrame) -> DataFrame:
     values = temps.select("station_id", "obs_date", "element", "source_file", "loaded_at",
                           F.when(_value_ok(), F.trim("value").try_cast("double")).alias("v"))
     keys = ["station_id", "obs_date", "element"]
-    usable_at = F.when(F.col("v").isNotNull(), F.col("loaded_at"))
+    usable = F.when(F.col("v").isNotNull(), F.struct("loaded_at", "v"))
     per_file = values.groupBy(*keys, "source_file").agg(
-        F.min(usable_at).alias("first_at"), F.max(usable_at).alias("last_at"),
-        F.min_by("v", usable_at).alias("first_v"), F.max_by("v", usable_at).alias("last_v"))
+        F.min(usable).alias("first"), F.max(usable).alias("last"))
     distinct_values = (values.where(F.col("v").isNotNull())
                        .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
                        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values")))
     files = per_file.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.min_by("first_v", "first_at").alias("first_value"),
-        F.max_by("last_v", "last_at").alias("last_value"))
+        F.min("first")["v"].alias("first_value"), F.max("last")["v"].alias("last_value"))
     return (files.where(F.col("n_files") >= 2)
             .join(distinct_values, keys, "left")
             .select(*keys, "n_files", F.coalesce("n_values", F.lit(0)).cast("bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators import forest, quality
 from fieldbook.operators.numbering import with_row_numbers
-from fieldbook.operators.parallelism import spread
+from fieldbook.operators.parallelism import dealt_by_id, spread
 from fieldbook.plans import workspace
 from fieldbook.plans.workspace import checkpoint_root, new_run_dir
 from fieldbook.sinks import text
@@ -110,7 +110,7 @@ def split_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(lines.sparkSession)
     points = (forest.labelled_points(split_records(lines))
               .withColumn("is_train", forest.in_training(F.col("id"))))
-    points = spread(points).checkpoint(eager=True)
+    points = dealt_by_id(points).checkpoint(eager=True)
     return (points.where("is_train").drop("is_train"),
             points.where("NOT is_train").drop("is_train"))
 
@@ -129,7 +129,7 @@ def fit_forest(lines: DataFrame, model_path: str) -> TrainedForest:
 # model is completely saved; a changed input gets a new signature.
 
 def _registry_marker(spark: SparkSession, input_path: str) -> str:
-    key = workspace.input_signature(spark, input_path)
+    key = f"{workspace.input_signature(spark, input_path)}-{forest.settings_signature()}"
     return f"{checkpoint_root(spark)}/fieldbook/models/{key}/_model"
 
 

@@ -288,7 +288,8 @@ WITH vals AS (
 keys AS (
   SELECT station_id, obs_date, element, count(DISTINCT source_file) AS n_files,
          count(DISTINCT v) AS n_values,
-         arg_min(v, loaded_at) AS first_value, arg_max(v, loaded_at) AS last_value
+         (min({'at': loaded_at, 'v': v}) FILTER (WHERE v IS NOT NULL)).v AS first_value,
+         (max({'at': loaded_at, 'v': v}) FILTER (WHERE v IS NOT NULL)).v AS last_value
   FROM vals GROUP BY station_id, obs_date, element)
 SELECT * FROM keys WHERE n_files >= 2
 """

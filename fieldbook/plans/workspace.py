@@ -52,8 +52,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the marker ``path`` is there; an empty one was never finished."""
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p)) and fs.getFileStatus(p).getLen() > 0
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -62,24 +63,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    """Names of the finished markers in ``folder`` (none when it does not exist)."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.getLen() > 0)
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> bool:
-    """Create the marker file ``path`` holding ``text``; False when it already exists."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
+    """Create the marker file ``path`` holding ``text``; False when it already exists.
+
+    The text is written under another name first, so a stop leaves no marker.
+    An empty marker, which a stop can leave on other ways, is filled in place.
+    """
+    if exists(spark, path):
         return False
-    out = fs.create(p, False)
+    fs, p = _fs(spark, path)
+    unfinished = fs.exists(p)
+    target = p if unfinished else _fs(spark, f"{p.getParent().toString()}-pending/{uuid.uuid4().hex}")[1]
+    out = fs.create(target, unfinished)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    return True if unfinished else bool(fs.rename(target, p) or _rename_into_new_folder(fs, target, p))
+
+
+def _rename_into_new_folder(fs, source, target) -> bool:
+    """Rename once more after making the target's folder, which some stores need."""
+    return bool(fs.mkdirs(target.getParent())) and not fs.exists(target) and bool(fs.rename(source, target))
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
