@@ -196,7 +196,7 @@ def _signed(documents: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given nodes and a few others, made again from the texts."""
+    """(node, shingles) of the given nodes and a few others, made again from the texts, once per node."""
     shared = documents.sparkSession.sparkContext.broadcast(hash_filter(nodes, NODE_FILTER_BITS))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +209,8 @@ def _sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.int64()), pa.array(chosen.values(), pa.binary())],
                                              ["node", "shingles"])
 
-    return documents.select("text").mapInArrow(work, "node long, shingles binary")
+    made = documents.select("text").mapInArrow(work, "node long, shingles binary")
+    return made.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -224,8 +225,9 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
     pairs = stored(pairs, "candidate-pairs")
-    of_a, of_b = (_sets_of(documents, pairs.select(F.col(x).alias("node"))).toDF(x, f"of_{x}") for x in "ab")
-    found = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(work, "a long, b long")
+    # Both joins read one exchange of the sets, so the texts are parsed once.
+    sets = _sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    found = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(work, "a long, b long")
     return stored(found, "links")
 
 
