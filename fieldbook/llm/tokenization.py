@@ -19,7 +19,9 @@ import pyarrow as pa
 from fieldbook.llm.words import span_hashes, text_bytes
 
 #: Text bytes to encode together: large enough for words to repeat.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
+#: New pieces given to the tokenizer at once; its results take about a kilobyte each.
+ENCODE_PIECES = 1 << 12
 #: Pieces whose ids a process remembers (about 40 bytes each).
 KNOWN_PIECES = 1 << 20
 
@@ -86,7 +88,8 @@ class PieceIds:
         if known.all():
             return at
         new = np.flatnonzero(~known)
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(read(new), add_special_tokens=False)]
+        encoded = [e.ids for k in range(0, len(new), ENCODE_PIECES) for e in self.tokenizer.encode_batch_fast(
+            read(new[k:k + ENCODE_PIECES]), add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
         self.at = np.insert(self.at, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
