@@ -1,10 +1,10 @@
 """Removal of lines that a document shares with an earlier one.
 
-A line hash held by one document alone leads nowhere.  Any other leads each
-later holder to the first document that has the line, so even a line that stands
-everywhere makes one pair per document.  The two documents of a pair are aligned
-with a patience diff: lines that occur once in both are matched in their longest
-common order, and blocks grow from these.  The later document loses the blocks.
+A block is a run of lines with enough words in all.  Every block is covered by
+its shortest such runs, those from each of its lines on and those up to each of
+its lines.  So the runs of all documents are hashed, the first holder of each is
+found by a partial aggregate, and every later holder loses the run's lines.  No two
+documents are compared, and the order and number of the blocks do not matter.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fieldbook.llm.repeats import rows_of_shared_keys, stored
-from fieldbook.llm.words import SPACED, find_spans, span_hashes, text_bytes, text_slices
+from fieldbook.llm.repeats import stored
+from fieldbook.llm.words import SPACED, find_spans, mix, span_hashes, text_bytes, text_slices
 
 #: Shorter common blocks are left alone: so few words recur by chance.
 BLOCK_WORDS = 10
-LINES_SCHEMA = "doc_id long, row_key long, lines array<long>, words array<int>"
+RUNS_SCHEMA = "key long, doc_id long, row_key long, begin int, size int"
 
 _NOT_LINE_FEED = np.ones(256, bool)
 _NOT_LINE_FEED[10] = False
@@ -79,8 +79,24 @@ def common_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return blocks
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Hash and number of words of every line that has a word, per row of ``documents``."""
+def shortest_runs(words: np.ndarray, first: np.ndarray, block_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of ``block_words`` words from and up to every line.
+
+    ``words`` has the words of each line, at least one, and ``first[r]:first[r + 1]``
+    are the lines of row r.  Runs stay within their row and are returned once.
+    """
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    at, counts = np.arange(len(words)), np.diff(first)
+    ends = np.searchsorted(total, total[:-1] + block_words)
+    starts = np.searchsorted(total, total[1:] - block_words, "right") - 1
+    onward, upward = ends <= np.repeat(first[1:], counts), starts >= np.repeat(first[:-1], counts)
+    width = len(words) + 1
+    runs = np.unique(np.concatenate([at[onward] * width + ends[onward], starts[upward] * width + at[upward] + 1]))
+    return runs // width, runs % width
+
+
+def _runs(documents: DataFrame, block_words: int) -> DataFrame:
+    """Hash, first line and number of lines of the shortest runs in ``documents``; lines without words do not count."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             data, bounds = text_bytes(part.column("text"))
@@ -89,34 +105,28 @@ def _lines(documents: DataFrame) -> DataFrame:
             sizes = np.searchsorted(words, ends) - np.searchsorted(words, starts)
             filled = sizes > 0
             starts, ends = starts[filled], ends[filled]
-            first = pa.array(np.searchsorted(starts, bounds), pa.int32())
+            first = np.searchsorted(starts, bounds)
+            lines = span_hashes(data, starts, ends)
+            begins, stops = shortest_runs(sizes[filled], first, block_words)
+            keys = np.zeros(len(begins), np.uint64)
+            for k in range(int((stops - begins).max(initial=0))):
+                inside = begins + k < stops
+                keys[inside] = mix(keys[inside] + lines[begins[inside] + k])
+            row = np.searchsorted(first, begins, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("row_key"),
-                 pa.ListArray.from_arrays(first, pa.array(span_hashes(data, starts, ends).view(np.int64))),
-                 pa.ListArray.from_arrays(first, pa.array(sizes[filled], pa.int32()))],
-                ["doc_id", "row_key", "lines", "words"])
-
-    return documents.select("doc_id", "row_key", "text").mapInArrow(work, LINES_SCHEMA)
-
+                [pa.array(keys.view(np.int64)), part.column("doc_id").take(pa.array(row)), part.column("row_key").take(pa.array(row)),
+                 pa.array(begins - first[row], pa.int32()), pa.array(stops - begins, pa.int32())],
+                ["key", "doc_id", "row_key", "begin", "size"])
 
-def _repeated_lines(lines: DataFrame, block_words: int) -> DataFrame:
-    """(row_key, gone): numbers of the lines a row shares, in aligned blocks, with earlier documents."""
-    held = lines.filter("doc_id IS NOT NULL").select(F.explode("lines").alias("key"), F.col("doc_id").alias("member"))
-    pairs = (rows_of_shared_keys(held, distinct=True).filter("leader < member")
-             .select(F.col("member").alias("later"), F.col("leader").alias("earlier")).distinct())
+    return documents.filter("doc_id IS NOT NULL").select("doc_id", "row_key", "text").mapInArrow(work, RUNS_SCHEMA)
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gone = []
-            for own, words, other in zip(*(batch[c].to_pylist() for c in ("lines", "words", "other")), strict=True):
-                gone.append([i + k for i, _, n in common_blocks(own, other) if sum(words[i:i + n]) >= block_words for k in range(n)])
-            yield pa.RecordBatch.from_arrays([batch["row_key"], pa.array(gone, pa.list_(pa.int32()))], ["row_key", "gone"])
 
-    later = lines.select(F.col("doc_id").alias("later"), "row_key", "lines", "words")
-    earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("other"))
-    aligned = pairs.join(later, "later").join(earlier, "earlier").select("row_key", "lines", "words", "other")
-    return (aligned.mapInArrow(align, "row_key long, gone array<int>").filter(F.size("gone") > 0)
-            .groupBy("row_key").agg(F.flatten(F.collect_set("gone")).alias("gone")))
+def _repeated_lines(runs: DataFrame) -> DataFrame:
+    """(row_key, gone): numbers of the lines of a row that lie in a run of an earlier document."""
+    holders = runs.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
+    later = runs.join(holders.select("key", "leader"), "key").filter("leader < doc_id")
+    numbers = F.sequence("begin", F.col("begin") + F.col("size") - 1)
+    return later.groupBy("row_key").agg(F.array_distinct(F.flatten(F.collect_set(numbers))).alias("gone"))
 
 
 def _without(texts: pa.Array, numbers: pa.Array) -> pa.Array:
@@ -138,7 +148,7 @@ def with_repeated_lines_removed(documents: DataFrame, block_words: int = BLOCK_W
     """``documents`` with shortened texts and a last column ``n_removed_lines`` (replaced if there is one).
 
     A line goes when it lies in a block of lines, ``block_words`` words long or
-    longer, that aligns with an earlier document: one with a smaller doc_id.
+    longer, that also stands in an earlier document: one with a smaller doc_id.
     All comparisons are with the texts as given.  Lines without words stay.  Rows
     without an id, null and empty texts are unchanged; rows that repeat an id
     are not compared with each other.
@@ -147,10 +157,10 @@ def with_repeated_lines_removed(documents: DataFrame, block_words: int = BLOCK_W
     key = "_" + "_".join(documents.columns)
     row_key = F.xxhash64("doc_id", "text")
     keyed = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key.alias("row_key"))
-    gone = _repeated_lines(stored(_lines(keyed), "lines"), block_words)
+    gone = _repeated_lines(stored(_runs(keyed, block_words), "line-runs"))
     without = F.arrow_udf(StringType())(_without)
     found = documents.withColumn(key, row_key).join(gone.select(F.col("row_key").alias(key), F.col("gone").alias(f"{key}_gone")), key, "left")
-    numbers = F.array_distinct(f"{key}_gone")
+    numbers = F.col(f"{key}_gone")
     return found.select(
         *(F.when(F.col(f"{key}_gone").isNull(), F.col("text")).otherwise(without("text", numbers)).alias("text") if c == "text"
           else F.col(c) for c in columns), F.when(F.col(f"{key}_gone").isNull(), 0).otherwise(F.size(numbers)).cast("long").alias("n_removed_lines"))

@@ -52,6 +52,31 @@ def test_later_documents_lose_aligned_blocks(spark):
     assert lines.with_repeated_lines_removed(table.limit(0)).count() == 0
 
 
+def _kept(spark, texts):
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    return {r.doc_id: r.text for r in lines.with_repeated_lines_removed(table).collect()}
+
+
+def test_a_block_goes_whatever_documents_hold_its_lines_first(spark):
+    short = [f"{x} has four words" for x in "pqrs"]
+    texts = {**dict(enumerate(short)), 10: "\n".join(short), 11: "\n".join(["own", *short])}
+    assert _kept(spark, texts) == {**texts, 11: "own"}
+    a, b = LINE.format("a"), LINE.format("b")
+    assert _kept(spark, {1: f"{b}\n{a}", 2: f"{a}\n{b}", 3: f"{a}\n{b}"}) == {1: f"{b}\n{a}", 2: "", 3: ""}
+
+
+def test_exactly_the_lines_in_blocks_of_earlier_documents_go(spark):
+    rng = random.Random(9)
+    own = {k: [rng.choice(["a", "b b", "c c c c", "d d d d d d d"]) for _ in range(rng.randint(0, 9))] for k in range(60)}
+    blocks, expected = set(), {}
+    for k, said in own.items():
+        spans = [(i, j) for i in range(len(said)) for j in range(i + 1, len(said) + 1) if len(" ".join(said[i:j]).split()) >= lines.BLOCK_WORDS]
+        gone = {n for i, j in spans if tuple(said[i:j]) in blocks for n in range(i, j)}
+        expected[k] = "\n".join(x for n, x in enumerate(said) if n not in gone)
+        blocks |= {tuple(said[i:j]) for i, j in spans}
+    assert _kept(spark, {k: "\n".join(said) for k, said in own.items()}) == expected
+
+
 def test_shards_fit_and_split_only_when_over_the_limit(spark):
     rng = random.Random(4)
     rows = [(k, "x" * rng.randint(0, 90), "z") for k in range(3000)]
