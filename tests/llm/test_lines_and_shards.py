@@ -65,6 +65,12 @@ def test_a_block_goes_whatever_documents_hold_its_lines_first(spark):
     assert _kept(spark, {1: f"{b}\n{a}", 2: f"{a}\n{b}", 3: f"{a}\n{b}"}) == {1: f"{b}\n{a}", 2: "", 3: ""}
 
 
+def test_a_block_repeated_in_its_first_document_goes_from_later_ones(spark):
+    a, b, c, p = map(LINE.format, "abcp")
+    texts = {1: "\n".join([a, p, b, p, c]), 2: f"x\n{p}\ny", 3: f"{p}\nz\n{p}"}
+    assert _kept(spark, texts) == {**texts, 2: "x\ny", 3: "z"}
+
+
 def test_exactly_the_lines_in_blocks_of_earlier_documents_go(spark):
     rng = random.Random(9)
     own = {k: [rng.choice(["a", "b b", "c c c c", "d d d d d d d"]) for _ in range(rng.randint(0, 9))] for k in range(60)}
