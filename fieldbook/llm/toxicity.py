@@ -9,7 +9,7 @@ response of each decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ PRIOR_TEXTS = 5
 THRESHOLD = 0.3
 #: Language thresholds keep this share of the clean labelled texts.
 KEPT_CLEAN = 0.995
+#: Clean texts a language needs for a threshold of its own, and the highest threshold.
+LEAST_CLEAN = 50
+HIGHEST = 0.9
 
 
 def _slot(width: int, offset: int) -> slice:
@@ -45,7 +48,6 @@ class ToxicityModel:
     filter_bias: np.ndarray
     weights: np.ndarray
     bias: float
-    thresholds: dict[str, float] = field(default_factory=dict)
 
     def responses(self, features: np.ndarray, room: np.ndarray) -> np.ndarray:
         """Response of every filter at every word; places past the text's end count as zero."""
@@ -79,7 +81,7 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.stack([(h >> shift).astype(np.int32) for h in hashes], 1), words.first, words.room()
 
 
-def train(texts: pa.Array, labels: np.ndarray, languages: list[str | None], epochs: int = 4, seed: int = 7) -> ToxicityModel:
+def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, seed: int = 7) -> ToxicityModel:
     """Fit on texts of both classes; embeddings start from how often a word's texts are toxic."""
     rng = np.random.default_rng(seed)
     size, n_filters = 1 << TABLE_BITS, FILTERS * len(WIDTHS)
@@ -140,18 +142,16 @@ def train(texts: pa.Array, labels: np.ndarray, languages: list[str | None], epoc
                     summed = np.zeros((len(flat), DIMENSIONS))
                     np.add.at(summed, where.reshape(-1), np.repeat(toward, rows.shape[1], 0))
                     step("embeddings", flat, summed, 0.05)
-    scores = np.concatenate([model.scores(texts.slice(k, 64)) for k in range(0, len(texts), 64)] or [np.zeros(0)])
-    for language in {x for x in languages if x is not None}:
-        clean = scores[(np.array(languages) == language) & (labels == 0)]
-        if len(clean) >= 50:
-            model.thresholds[language] = float(np.clip(np.quantile(clean, KEPT_CLEAN), THRESHOLD, 0.9))
     return model
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on a bounded sample of ``labels`` (doc_id, toxic), leaving out the held-out quarter."""
-    sample = labelled_sample(documents, labels, "toxic", ~held_out())
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["lang"].to_pylist())
+def training_sample(documents: DataFrame, labels: DataFrame) -> pa.Table:
+    """A bounded sample of ``labels`` (doc_id, toxic) with texts, leaving out the held-out quarter."""
+    return labelled_sample(documents, labels, "toxic", ~held_out())
+
+
+def fit_toxicity(sample: pa.Table) -> ToxicityModel:
+    return train(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
 def held_out():
@@ -173,6 +173,26 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel):
     return score.asNondeterministic()
 
 
+def language_thresholds(documents: DataFrame, labels: DataFrame, score, trained: pa.Array) -> dict[str, float]:
+    """For each language, the least score that leaves ``KEPT_CLEAN`` of its clean labelled texts below it.
+
+    All labelled texts outside the held-out quarter count, of any length.  Those
+    with an id in ``trained`` score too well, so they count only where a
+    language has too few others.
+    """
+    spark = documents.sparkSession
+    clean = (labels.filter((F.col("toxic").cast("int") == 0) & ~held_out()).select(F.col("doc_id").cast("long")).distinct())
+    known = spark.createDataFrame([(i,) for i in sorted(set(trained.to_pylist()))], "doc_id long").withColumn("known", F.lit(True))
+    scored = (documents.filter("lang IS NOT NULL AND text IS NOT NULL")
+              .select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), score(F.col("text").cast("string")).alias("score"))
+              .join(clean, "doc_id").join(F.broadcast(known), "doc_id", "left"))
+    fresh = F.when(F.col("known").isNull(), F.col("score"))
+    found = scored.groupBy("lang").agg(
+        F.when(F.count(fresh) >= LEAST_CLEAN, F.percentile_approx(fresh, KEPT_CLEAN))
+        .when(F.count("score") >= LEAST_CLEAN, F.percentile_approx("score", KEPT_CLEAN)).alias("most"))
+    return {r.lang: min(float(np.nextafter(r.most, 1)), HIGHEST) for r in found.filter(F.col("most") >= THRESHOLD).collect()}
+
+
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those scored as toxic, by the threshold of their language.
 
@@ -180,20 +200,21 @@ def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     columns are kept; null and empty texts stay.  Without labels of both classes
     nothing can be learned and everything stays.
     """
-    model = fit_toxicity(documents, labels)
+    sample = training_sample(documents, labels)
+    score = toxicity_score(documents.sparkSession, fit_toxicity(sample))
     name = "_" + "_".join(documents.columns)
     limit = F.lit(THRESHOLD)
     if "lang" in documents.columns:
-        for language, threshold in sorted(model.thresholds.items()):
+        for language, threshold in sorted(language_thresholds(documents, labels, score, sample["doc_id"]).items()):
             limit = F.when(F.col("lang") == language, threshold).otherwise(limit)
-    scored = documents.withColumn(name, toxicity_score(documents.sparkSession, model)(F.col("text").cast("string")))
+    scored = documents.withColumn(name, score(F.col("text").cast("string")))
     return scored.filter((F.col(name) < limit) | (F.coalesce(F.length("text"), F.lit(0)) == 0)).drop(name)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, and whether its label was held out from training."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = fit_toxicity(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    model = fit_toxicity(training_sample(documents, spark.read.parquet(f"{data_dir}/labels.parquet")))
     scored = documents.withColumn("score", toxicity_score(spark, model)("text"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 
 from fieldbook.llm import quality, toxicity
 
@@ -54,3 +55,13 @@ def test_toxic_documents_go(spark):
     assert {i for i in range(240) if i % 3} <= found and not {i for i in range(240) if i % 3 == 0} & found
     assert {1000, 1001} <= found
     assert toxicity.without_toxic(documents, labels.limit(0)).count() == len(docs)
+
+
+def test_thresholds_count_all_clean_texts_of_a_language(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "labelled_sample", partial(toxicity.labelled_sample, rows=40))
+    monkeypatch.setattr(toxicity, "toxicity_score", lambda spark, model: lambda text: text.substr(1, 3).cast("double"))
+    docs = [(k, "0.1 common", "en") for k in range(600)] + [(k, "0.5 rare", "fo") for k in range(600, 700)]
+    docs += [(k, "0.8 vile", "fo" if k % 2 else "en") for k in range(700, 800)] + [(800, "0.5 few", "is")]
+    documents = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, int(k >= 700)) for k in range(800)], "doc_id long, toxic int")
+    assert {r.doc_id for r in toxicity.without_toxic(documents, labels).collect()} == set(range(700))
