@@ -313,12 +313,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with only the smallest doc_id of each group of near duplicates.
+    """``documents`` with only one row of each group of near duplicates, one with the smallest doc_id.
 
-    Rows without an id or words stay, and rows that repeat the id that stays.
+    Rows are told apart by id and text, so an id that stands on different texts
+    loses only those that are copies; of equal rows one stays.  Rows without an
+    id or words stay.
     """
-    copies = near_duplicate_groups(documents).filter("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    key = "_" + "_".join(documents.columns)
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    groups = near_duplicate_groups(documents.select(row_key.alias("doc_id"), "text")).filter("n_shingles > 0")
+    rows = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), row_key.alias("row_key")).groupBy("row_key").agg(
+        F.first("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    placed = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct().join(rows, "row_key"), "grouped-rows")
+    stays = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("row_key"))
+    copies = placed.join(stays, "row_key", "left_anti").select(F.col("row_key").alias(key))
+    kept = documents.withColumn(key, row_key).join(copies, key, "left_anti")
+    repeated = placed.join(stays, "row_key", "left_semi").filter("times > 1").select(F.col("row_key").alias(key))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.select(documents.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

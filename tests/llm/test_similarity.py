@@ -75,5 +75,13 @@ def test_similar_sets_always_share_a_signature():
         assert len(shared) >= min(similarity._all_signatures(a)[1], similarity._all_signatures(b)[1]) > 0
 
 
+def test_one_row_of_a_group_stays_where_ids_repeat(spark):
+    one, two, three = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(1, one), (2, f"{one} end"), (2, two), (3, three), (3, three), (3, f"{three} end"), (4, ""), (4, ""), (None, one)]
+    kept = similarity.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    found = sorted(((r.doc_id, (r.text or "")[:2]) for r in kept), key=repr)
+    assert found == sorted([(1, "a0"), (2, "b0"), (3, "c0"), (4, ""), (4, ""), (None, "a0")], key=repr)
+
+
 def test_no_documents(spark):
     assert similarity.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
