@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 # A signed decimal number: optional sign, digits with an optional fraction,
 # or a bare fraction.  No exponent, no inner spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Eight digits, the only date layout the observation files use (yyyyMMdd).
-DATE_DIGITS_PATTERN = r"^[0-9]{8}$"
+DATE_DIGITS_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:

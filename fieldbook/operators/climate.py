@@ -125,3 +125,25 @@ def station_series(year_means: DataFrame) -> DataFrame:
     return (year_means.groupBy("station_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("series"))
             .select("station_id", F.col("series").cast(SERIES_TYPE).alias("series")))
+
+
+def monthly_means(dated: DataFrame) -> DataFrame:
+    """(station_id, element, year, month, mean) per station, element and month with readings."""
+    return (dated.groupBy("station_id", "element", "year", F.month("obs_date").alias("month"))
+            .agg(F.avg("value").alias("mean")))
+
+
+def monthly_normals(monthly: DataFrame) -> DataFrame:
+    """(station_id, element, month, normal, n_years): the mean of a calendar month's means, each year counting once.
+
+    A single year is no normal.
+    """
+    return (monthly.groupBy("station_id", "element", "month")
+            .agg(F.avg("mean").alias("normal"), F.count(F.lit(1)).alias("n_years")).where("n_years > 1"))
+
+
+def monthly_anomalies(monthly: DataFrame, normals: DataFrame) -> DataFrame:
+    """(element, year, month, n_stations, anomaly): mean departure from the stations' own normals."""
+    return (monthly.join(normals, ["station_id", "element", "month"])
+            .groupBy("element", "year", "month")
+            .agg(F.count(F.lit(1)).alias("n_stations"), F.avg(F.col("mean") - F.col("normal")).alias("anomaly")))

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.parsing import DECIMAL_PATTERN
-from fieldbook.operators.parallelism import TRAINING_PARTITIONS
-from fieldbook.sources.checklists import line_field
+from fieldbook.operators.parallelism import LEAST_PARTITIONS, PARTITION_ROWS
+from fieldbook.sources.checklists import is_header, line_field
 
 LABEL_FIELD = 26
 PRESENCE_THRESHOLD = 1.0
@@ -95,8 +95,11 @@ def record_problem(fields: Column, indexes=FEATURE_FIELDS) -> Column:
 
 
 def checked_features(id_col: Column, fields: Column) -> Column:
-    """feature_values, failing the query with the record's id for a short or malformed record."""
-    problem = record_problem(fields)
+    """feature_values, failing the query with the record's id for a short or malformed record.
+
+    Header lines never fail it: the optimizer may look at features before it drops them.
+    """
+    problem = F.when(~is_header(fields), record_problem(fields))
     message = F.concat(F.lit("checklist "), F.coalesce(id_col, F.lit("<no id>")),
                        F.lit(": fewer than 1015 fields or a non-numeric feature (" ),
                        problem, F.lit(")"))
@@ -129,13 +132,13 @@ def checklist_features(records: DataFrame, strict: bool = True) -> DataFrame:
 def labelled_points(records: DataFrame, threshold: float = PRESENCE_THRESHOLD) -> DataFrame:
     """(id, label, features vector) for records with a label.
 
-    The label is read from the raw line with one regular expression, so the
-    pushed-down "has a label" filter does not split the line again.
+    A short or malformed record fails the query even if it has no label: it
+    may be the missing fields that held it.
     """
     label_text = F.array(line_field(F.col("line"), LABEL_FIELD))
     return (records.select("id", presence_label(label_text, index=0, threshold=threshold)
                            .alias("label"), "fields")
-            .where(F.col("label").isNotNull())
+            .where(F.col("label").isNotNull() | record_problem(F.col("fields")).isNotNull())
             .select("id", "label",
                     feature_vector(checked_features(F.col("id"), F.col("fields")))))
 
@@ -172,19 +175,23 @@ def split_train_validation(points: DataFrame, train_share: float = 0.8, seed: in
 def settings_signature() -> str:
     """A digest of everything but the input that decides which forest is trained."""
     settings = (LABEL_FIELD, PRESENCE_THRESHOLD, FEATURE_FIELDS, sorted(CATEGORICAL_SLOTS.items()), NUM_TREES,
-                MAX_DEPTH, MAX_BINS, SEED, SPLIT_SEED, SPLIT_BOUND, TRAINING_PARTITIONS)
+                MAX_DEPTH, MAX_BINS, SEED, SPLIT_SEED, SPLIT_BOUND, PARTITION_ROWS, LEAST_PARTITIONS)
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
 
 
 def train_forest(train: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                  max_bins: int = MAX_BINS, seed: int = SEED,
                  max_memory_mb: int = MAX_MEMORY_MB) -> RandomForestClassificationModel:
-    """Two-class random forest with Gini impurity and the default feature-subset rule."""
+    """Two-class random forest with Gini impurity and the default feature-subset rule.
+
+    The returned copy of the model carries no training summary, which would
+    otherwise travel with it into every scoring task.
+    """
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         maxBins=max_bins, impurity="gini", featureSubsetStrategy="auto", seed=seed,
         maxMemoryInMB=max_memory_mb, cacheNodeIds=CACHE_NODE_IDS)
-    return forest.fit(train)
+    return forest.fit(train).copy()
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
@@ -230,12 +237,8 @@ def hard_vote(model: RandomForestClassificationModel, points: DataFrame,
 
 def soft_vote(model: RandomForestClassificationModel, points: DataFrame,
               keep: tuple[str, ...] = ("id",)) -> DataFrame:
-    """(…keep, prob, prediction): mean class-1 leaf share over the trees; 1.0 when above 0.5.
-
-    Scores with a copy of the model, which carries no training summary into
-    the tasks.
-    """
-    scored = model.copy().transform(points)
+    """(…keep, prob, prediction): mean class-1 leaf share over the trees; 1.0 when above 0.5."""
+    scored = model.transform(points)
     prob = vector_to_array("probability").getItem(1)
     return scored.select(*keep, prob.alias("prob"),
                          F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))

@@ -8,13 +8,14 @@ results in plain SQL (DuckDB dialect, tables as views).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.operators import forest, quality
+from fieldbook.operators import drift, forest, quality, species
 from fieldbook.operators.numbering import with_row_numbers
 from fieldbook.operators.parallelism import dealt_by_id, spread
 from fieldbook.plans import workspace
@@ -24,6 +25,11 @@ from fieldbook.sources.checklists import checklist_records as split_records
 from fieldbook.sources.tables import (CHECKLIST_LINES, CHECKLIST_SCORE_LINES, read_table,
                                      table_path)
 
+TUNING_DEPTHS = (5, 10, 17)
+TUNING_FOLDS = 3
+
+log = logging.getLogger(__name__)
+
 
 def _records(spark: SparkSession, data_dir: str, table: str = CHECKLIST_LINES) -> DataFrame:
     return split_records(read_table(spark, data_dir, table))
@@ -83,6 +89,19 @@ def checklist_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.unionByName(scored)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature, how far the checklists to be scored differ from the labelled ones."""
+    checkpoint_root(spark)
+    return drift.feature_drift(_records(spark, data_dir), _records(spark, data_dir, CHECKLIST_SCORE_LINES),
+                               lambda rows: rows.checkpoint(eager=True))
+
+
+def species_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each species is reported in each month, over both checklist tables."""
+    lines = [read_table(spark, data_dir, table).select("line") for table in (CHECKLIST_LINES, CHECKLIST_SCORE_LINES)]
+    return species.species_frequency(lines[0].unionByName(lines[1]))
+
+
 def shared_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of labelled checklist records that differ only in id and observer."""
     return quality.shared_checklists(read_table(spark, data_dir, CHECKLIST_LINES))
@@ -110,7 +129,7 @@ def split_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(lines.sparkSession)
     points = (forest.labelled_points(split_records(lines))
               .withColumn("is_train", forest.in_training(F.col("id"))))
-    points = dealt_by_id(points).checkpoint(eager=True)
+    points = dealt_by_id(points, lines.count()).checkpoint(eager=True)
     return (points.where("is_train").drop("is_train"),
             points.where("NOT is_train").drop("is_train"))
 
@@ -153,6 +172,40 @@ def run_train_job(lines: DataFrame, model_path: str) -> DataFrame:
                     F.col("n").alias("n_validation"), "n_correct", "accuracy"))
 
 
+def run_tuning_job(lines: DataFrame, model_path: str, report_path: str, depths: tuple[int, ...] = TUNING_DEPTHS) -> DataFrame:
+    """Choose the forest's depth by cross-validation, then train and save the chosen forest.
+
+    One row per depth: the training side's records, predicted by forests that saw none
+    with their id, and how many were right.  The saved model is trained on the whole
+    training side; its accuracy on the validation side is logged and written to
+    ``report_path``.  All forests read the same stored features.
+    """
+    train, validation = split_points(lines)
+    fold = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), "id")), 1, 1), 16, 10).cast("int") % TUNING_FOLDS
+    folded = train.withColumn("fold", fold)
+    rows = []
+    for depth in depths:
+        n = n_correct = 0
+        for k in range(TUNING_FOLDS):
+            model = forest.train_forest(folded.where(F.col("fold") != k), max_depth=depth)
+            right = forest.accuracy(forest.hard_vote(model, folded.where(F.col("fold") == k), keep=("label",))).first()
+            n, n_correct = n + right.n, n_correct + right.n_correct
+        rows.append((depth, n, n_correct, n_correct / n if n else None))
+    chosen = max(rows, key=lambda row: (row[2], -row[0]))[0]
+    model = forest.train_forest(train, max_depth=chosen)
+    forest.save_model(model, model_path)
+    forest.accuracy(forest.hard_vote(model, validation, keep=("label",))).write.parquet(report_path)
+    log.info("depth %d chosen, validation: %s", chosen, lines.sparkSession.read.parquet(report_path).first())
+    return lines.sparkSession.createDataFrame([(*row, row[0] == chosen) for row in rows],
+                                              "max_depth int, n long, n_correct long, accuracy double, chosen boolean")
+
+
+def forest_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuning job over the stored labelled lines, saving model and report to a fresh run folder."""
+    run = new_run_dir(spark, "forest_tuning_job")
+    return run_tuning_job(spark.read.parquet(table_path(data_dir, CHECKLIST_LINES)), run + "/model", run + "/validation")
+
+
 def _fitted(spark: SparkSession, data_dir: str) -> TrainedForest:
     """The forest for the stored labelled lines: the registered one, or a newly trained one."""
     source = table_path(data_dir, CHECKLIST_LINES)
@@ -301,6 +354,45 @@ SELECT f[1] AS id, substr(md5('42:' || f[1]), 1, 4) < 'cccd' AS is_train FROM re
 WHERE (""" + _LABEL_SQL.format(threshold="1.0") + r""") IS NOT NULL
 """
 
+FEATURE_DRIFT_SQL = r"""
+WITH slots AS (
+  SELECT CAST(row_number() OVER (ORDER BY field) - 1 AS INTEGER) AS slot, CAST(field AS INTEGER) AS field FROM (
+    SELECT unnest(range(2, 7) || [12, 13] || range(955, 960) || range(962, 1015)) AS field)),
+records AS (
+  SELECT string_split(line, ',') AS f, true AS train FROM checklist_lines
+  UNION ALL SELECT string_split(line, ','), false FROM checklist_score_lines),
+cells AS (
+  SELECT slot, field, train, f[field + 1] = '?' AS unknown, CASE WHEN f[field + 1] = '?' THEN 0.0 ELSE CAST(f[field + 1] AS DOUBLE) END AS value
+  FROM records, slots WHERE coalesce(f[3] <> 'LATITUDE', true)),
+shares AS (
+  SELECT slot, value, count(*) FILTER (WHERE train) / sum(count(*) FILTER (WHERE train)) OVER (PARTITION BY slot)
+         - count(*) FILTER (WHERE NOT train) / sum(count(*) FILTER (WHERE NOT train)) OVER (PARTITION BY slot) AS apart
+  FROM cells GROUP BY slot, value),
+running AS (SELECT slot, apart, sum(apart) OVER (PARTITION BY slot ORDER BY value) AS upto FROM shares),
+distances AS (
+  SELECT slot, CASE WHEN slot IN (3, 15, 16) THEN sum(abs(apart)) / 2 ELSE max(abs(upto)) END AS distance FROM running GROUP BY slot)
+SELECT slot, field, avg(unknown::INTEGER) FILTER (WHERE train) AS unknown_train, avg(unknown::INTEGER) FILTER (WHERE NOT train) AS unknown_score,
+       avg(value) FILTER (WHERE train) AS mean_train, avg(value) FILTER (WHERE NOT train) AS mean_score, any_value(distance) AS distance
+FROM cells JOIN distances USING (slot) GROUP BY slot, field
+"""
+
+SPECIES_FREQUENCY_SQL = r"""
+WITH lines AS (
+  SELECT string_split(line, ',') AS f FROM checklist_lines UNION ALL SELECT string_split(line, ',') FROM checklist_score_lines),
+cells AS (
+  SELECT CAST(field AS INTEGER) AS field, f[3] = 'LATITUDE' AS header, TRY_CAST(CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN f[6] END AS INTEGER) AS month,
+         f[field + 1] AS said
+  FROM lines, (SELECT unnest(range(19, 955)) AS field)),
+taxa AS (SELECT field, min(said) AS taxon FROM cells WHERE header GROUP BY field),
+judged AS (
+  SELECT field, month, CASE WHEN said = 'X' THEN true
+         WHEN regexp_full_match(said, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(said AS DOUBLE) > 0 END AS reported
+  FROM cells WHERE NOT coalesce(header, false))
+SELECT field, month, any_value(taxon) AS taxon, count(reported) AS n_known, count(*) FILTER (WHERE reported) AS n_reported,
+       count(*) FILTER (WHERE reported) / nullif(count(reported), 0) AS frequency
+FROM judged LEFT JOIN taxa USING (field) GROUP BY field, month
+"""
+
 SHARED_CHECKLISTS_SQL = r"""
 WITH records AS (
   SELECT sha256(array_to_string(list_transform(string_split(line, ','),

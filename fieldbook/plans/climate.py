@@ -140,6 +140,22 @@ def run_station_series_job(observations: DataFrame, output: str) -> DataFrame:
     return series
 
 
+def run_anomaly_job(observations: DataFrame, normals_path: str) -> DataFrame:
+    """Observations to monthly departures from the stations' normals, which are written as a table.
+
+    Only monthly means, far fewer than the readings, are stored and read twice.
+    """
+    checkpoint_root(observations.sparkSession)
+    monthly = climate.monthly_means(climate.dated_readings(observations)).checkpoint(eager=True)
+    climate.monthly_normals(monthly).write.parquet(normals_path)
+    return climate.monthly_anomalies(monthly, observations.sparkSession.read.parquet(normals_path))
+
+
+def temperature_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly job over the stored observations, writing the normals to a fresh run folder."""
+    return run_anomaly_job(_observations(spark, data_dir), new_run_dir(spark, "temperature_anomaly_job") + "/normals")
+
+
 def station_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-means job over the stored observations, writing to a fresh run folder."""
     out = new_run_dir(spark, "station_means_job") + "/lines"
@@ -294,6 +310,18 @@ keys AS (
 SELECT * FROM keys WHERE n_files >= 2
 """
 
+TEMPERATURE_ANOMALY_SQL = "WITH " + _DATED_SQL + r""",
+monthly AS (
+  SELECT station_id, element, year(obs_date) AS year, month(obs_date) AS month, avg(value) AS mean
+  FROM dated GROUP BY ALL),
+departures AS (
+  SELECT element, year, month, mean - avg(mean) OVER same AS departure, count(*) OVER same AS n_years
+  FROM monthly WINDOW same AS (PARTITION BY station_id, element, month))
+SELECT element, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       count(*) AS n_stations, avg(departure) AS anomaly
+FROM departures WHERE n_years > 1 GROUP BY element, year, month
+"""
+
 # Double text as the JVM prints it, for magnitudes from 0.001 to 10**7 (the
 # range of temperature means), where both engines print the shortest digits.
 _JVM_DOUBLE_TEXT = "CAST({x} AS VARCHAR)"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators import graph as g
+from fieldbook.operators import navigation
 from fieldbook.operators import ranking as r
 from fieldbook.plans.workspace import checkpoint_root, new_run_dir
 from fieldbook.sinks import text
@@ -43,6 +44,10 @@ def _stored_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _adjacency(spark, data_dir).checkpoint(eager=True)
 
 
+def _checkpointed(rows: DataFrame) -> DataFrame:
+    return rows.checkpoint(eager=True)
+
+
 def _graph(spark: SparkSession, data_dir: str, include_targets: bool = True) -> r.LinkGraph:
     checkpoint_root(spark)
     return r.build_link_graph(_adjacency(spark, data_dir), include_targets=include_targets)
@@ -123,6 +128,24 @@ def link_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.link_hubs(_stored_adjacency(spark, data_dir), TOP_K)
 
 
+def click_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page, clicks): fewest links from the most-linked page to every node, null where none lead."""
+    graph = _graph(spark, data_dir)
+    distances = navigation.click_distances(graph, _checkpointed).checkpoint(eager=True)
+    graph.release()
+    return distances
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page, position, related, n_shared, score): the ten pages most often linked alongside each page."""
+    return navigation.related_pages(_stored_adjacency(spark, data_dir), _checkpointed)
+
+
+def link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(missing, page, n_sources, n_links): existing pages that links to missing ones most likely mean."""
+    return navigation.link_repairs(_stored_adjacency(spark, data_dir))
+
+
 def repeated_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page names on two or more dump lines."""
     return g.repeated_page_records(_records(spark, data_dir))
@@ -212,6 +235,30 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "variant string, round int, total_rank double, dangling_mass double")
 
 
+def rank_inflow_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(round, total_inflow, top_inflow, share): what the 100 most-linked pages receive in each round.
+
+    A round's new ranks tell its inflow, so the hubs are followed by one small
+    aggregate over each stored state and no links are read again.
+    """
+    adjacency = _stored_adjacency(spark, data_dir)
+    hubs = [row.page for row in navigation.most_linked(adjacency, TOP_K).collect()]
+    graph = _graph_from(adjacency)
+    rows, mass = [], [r.dangling_mass(r.initial_state(graph)).first().mass]
+
+    def follow(k: int, state: DataFrame, stats: r.RoundStats) -> None:
+        base = (1 - r.DEFAULT_DAMPING + r.DEFAULT_DAMPING * mass[-1]) / graph.n_nodes
+        inflow = (F.col("rank") - base) / r.DEFAULT_DAMPING
+        sums = state.agg(F.sum(inflow).alias("total"), F.sum(F.when(F.col("page").isin(hubs), inflow)).alias("top")).first()
+        linked = bool(hubs)
+        rows.append((k, sums.total if linked else 0.0, (sums.top or 0.0) if linked else 0.0, sums.top / sums.total if linked else None))
+        mass.append(stats.dangling_mass)
+
+    r.pagerank(graph, on_round=follow)
+    graph.release()
+    return spark.createDataFrame(rows, "round int, total_inflow double, top_inflow double, share double")
+
+
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """(position, page, rank) of the 100 highest ranks after ten default rounds."""
     return r.top_pages(pagerank(spark, data_dir), TOP_K)
@@ -271,12 +318,12 @@ def _bracket_list(inner: F.Column) -> F.Column:
 
 
 def read_adjacency(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """(page, links) from 'page<TAB>[a, b]' lines."""
+    """(page, links) from 'page<TAB>[a, b]' lines; any other line fails the query."""
     lines = spark.read.text(paths)
-    page = F.substring_index("value", "\t", 1)
-    rest = F.expr("substr(value, instr(value, '\t') + 1)")
-    inner = F.regexp_extract(rest, r"^\[(.*)\]$", 1)
-    return lines.select(page.alias("page"), _bracket_list(inner).alias("links"))
+    pattern = r"^([^\t]*)\t\[(.*)\]\z"
+    inner = F.when(F.col("value").rlike(pattern), F.regexp_extract("value", pattern, 2)).otherwise(
+        F.raise_error(F.concat(F.lit("not an adjacency line: "), F.substring("value", 1, 200))))
+    return lines.select(F.substring_index("value", "\t", 1).alias("page"), _bracket_list(inner).alias("links"))
 
 
 def read_rank_state(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -316,6 +363,42 @@ def run_ranking_from_text(spark: SparkSession, state_paths: str | Sequence[str],
     return r.top_pages(state, k) if k else state.select("page", "rank")
 
 
+def run_ranking_from_adjacency(spark: SparkSession, adjacency_paths: str | Sequence[str], output: str,
+                               **rank_options) -> DataFrame:
+    """Rank the graph stored as 'page<TAB>[a, b]' lines and write its final state as rank-state lines.
+
+    The lines hold no ranks, so every node starts alike.  Targets without a line
+    of their own are nodes without links.  Returns (page, rank).
+    """
+    saved = _checkpointed(read_adjacency(spark, adjacency_paths))
+    graph = _graph_from(saved)
+    state, _ = r.pagerank(graph, **rank_options)
+    graph.release()
+    write_rank_state(_ranks(state).join(g.graph_nodes(saved), "page"), output)
+    return _ranks(state)
+
+
+def pagerank_from_adjacency_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten default rounds over the graph that adjacency lines of the stored dump describe."""
+    run = new_run_dir(spark, "pagerank_from_adjacency_text")
+    adjacency_text(spark, data_dir, run + "/adjacency")
+    return run_ranking_from_adjacency(spark, run + "/adjacency", run + "/state")
+
+
+def run_top_pages_from_text(spark: SparkSession, state_paths: str | Sequence[str], output: str, k: int = TOP_K) -> DataFrame:
+    """The k highest ranks of stored rank-state lines, as printed there, written as 'page :  rank' lines."""
+    top = _checkpointed(r.top_pages(read_rank_state(spark, state_paths), k))
+    text.write_top_pages(top, output)
+    return top
+
+
+def top_pages_from_rank_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(position, page, rank) of the highest ranks in the rank-state lines of the stored dump."""
+    run = new_run_dir(spark, "top_pages_from_rank_text")
+    rank_state_text(spark, data_dir, run + "/state")
+    return run_top_pages_from_text(spark, run + "/state", run + "/top")
+
+
 def run_pagerank_job(page_lines: DataFrame, output: str, k: int = TOP_K,
                      iterations: int = r.DEFAULT_ITERATIONS, damping: float = r.DEFAULT_DAMPING,
                      dangling: str = r.REDISTRIBUTE, nodes: str = "all", style: str = "colon",

@@ -61,7 +61,7 @@ def test_features_order_and_unknowns(lines):
 
 def test_short_or_bad_record_fails_with_its_id(spark):
     # made-up malformed lines
-    for bad in (_line("S9", "X", width=900), _line("S9", "X", {13: "abc"})):
+    for bad in (_line("S9", "X", width=900), _line("S9", "X", {13: "abc"}), _line("S9", "", width=20), _line("S9", "?", {13: "abc"})):
         df = spark.createDataFrame([("f.csv", bad)], "file_name string, line string")
         with pytest.raises(Exception, match="S9"):
             forest.checklist_features(checklist_records(df)).collect()

@@ -15,7 +15,7 @@ from fieldbook.functions.text import ceiling_text, double_text
 @pytest.mark.parametrize("text, value", [
     ("35", 35.0), ("  35", 35.0), (" -12 ", -12.0), ("+5", 5.0), ("3.", 3.0), (".5", 0.5),
     ("0.25", 0.25), ("", None), ("T", None), ("12-", None), ("1e3", None), ("1 2", None),
-    ("--1", None), (None, None),
+    ("--1", None), (None, None), ("12\n", None), ("12\r", None),
 ])
 def test_decimal_after_trimming(spark, text, value):
     row = spark.createDataFrame([(text,)], "t string").select(
@@ -26,7 +26,7 @@ def test_decimal_after_trimming(spark, text, value):
 @pytest.mark.parametrize("text, day", [
     ("18960229", datetime.date(1896, 2, 29)), ("18990229", None), ("18930631", None),
     ("00000000", None), ("1890131", None), ("1886-04-11", None), ("188601011", None),
-    ("18991231", datetime.date(1899, 12, 31)), (None, None),
+    ("18991231", datetime.date(1899, 12, 31)), (None, None), ("18991231\n", None),
 ])
 def test_dates_are_eight_digits_and_real(spark, text, day):
     row = spark.createDataFrame([(text,)], "t string").select(date_or_null("t").alias("d")).first()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions.markup import strict_container_hrefs
 from fieldbook.functions.text import ceiling_text
 from fieldbook.operators import forest, quality
-from fieldbook.operators.parallelism import dealt_by_id
+from fieldbook.operators.parallelism import training_partitions
 from fieldbook.plans import checklists, workspace
 
 
@@ -63,4 +63,4 @@ def test_forest_does_not_depend_on_the_file_layout(spark, sf001):
         model = forest.train_forest(train, num_trees=5, max_depth=5)
         found.append({(r.id, str(r.probability)) for r in model.transform(validation).select("id", "probability").collect()})
     assert found[0] == found[1] and found[0]
-    assert dealt_by_id(train).rdd.getNumPartitions() == 32
+    assert [training_partitions(n) for n in (0, 400_000, 400_001, 10**9)] == [8, 8, 9, 20_000]
