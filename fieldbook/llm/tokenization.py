@@ -1,10 +1,15 @@
 """Token ids of whole text columns with a ready-made tokenizer file.
 
-Prose repeats its words, so a slice of rows is cut at spaces between words, and
-a process encodes each distinct piece once as long as it remembers it.  A cut lies only before a single space
-that follows a printable ASCII character, or that stands between any character
-and a printable ASCII one; there, every tokenizer that splits text at spaces
-before merging gives the same ids for the pieces as for the whole text.
+Prose repeats its words, so a slice of rows is cut between words, and a process
+encodes each distinct piece once as long as it remembers it.  A cut lies only
+
+* before a single space that follows a printable ASCII character, or that stands
+  between any character and a printable ASCII one,
+* on both sides of a single line break between printable ASCII characters, and
+* between an ASCII letter and ASCII punctuation after it, apostrophes excepted.
+
+There, every tokenizer that splits text at white space and punctuation before
+merging gives the same ids for the pieces as for the whole text.
 """
 
 from __future__ import annotations
@@ -42,6 +47,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[[k for k in range(0x21, 0x7F) if not chr(k).isalnum() and chr(k) != "'"]] = True
+
+
 def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of pieces (ends are the next starts) and each row's first piece."""
     printable = (data > 0x20) & (data < 0x7F)
@@ -49,6 +60,9 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     cut = np.zeros(len(data), bool)
     if len(data) > 2:
         cut[1:-1] = (data[1:-1] == 0x20) & ((printable[:-2] & word[2:]) | (word[:-2] & printable[2:]))
+        breaks = 1 + np.flatnonzero((data[1:-1] == 0x0A) & printable[:-2] & printable[2:])
+        cut[breaks] = cut[breaks + 1] = True
+        cut[1:] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
     edges = bounds[1:-1]
     edges = edges[edges < len(data)]
     cut[edges] = True

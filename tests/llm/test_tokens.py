@@ -17,7 +17,8 @@ from fieldbook.llm.tokenization import encode_column, load_tokenizer, tokenizer_
 # Made-up texts with unusual spacing, scripts and control strings.
 ODD_TEXTS = ["", None, " ", "a", "a b  c\n\nd   e", "x  y", "   b", "tabs\tand\r\nlines ", "é à ü  é",
              "it's <|endoftext|> here", "日本語 の テキスト 。 ok", "á ́b   c", "12 345 !? ## ((x))", "ΣΑΣ ΣΑΣ",
-             "word " * 3000, "\n\n\n a", "emoji 🙂🙂 🙂 end"]
+             "word " * 3000, "\n\n\n a", "emoji 🙂🙂 🙂 end",
+             "End.\nNext, don't! a\n b\nc\n\nd (x)\n", "x's 'll. it''s e.g. www.a-b.com/c?d=e&f <|startoftext|>", "é.\né, a\té.\n\u00a0b.\u0301 a.\u0301 9.5,\n3"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
