@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.labelled import labelled_sample
+from fieldbook.llm.repeats import stored
 from fieldbook.llm.words import ALPHANUMERIC, FOLDED_VALUES, span_hashes, text_slices, words_of
 
 TABLE_BITS = 16
@@ -30,9 +31,8 @@ PRIOR_TEXTS = 5
 THRESHOLD = 0.3
 #: Language thresholds keep this share of the clean labelled texts.
 KEPT_CLEAN = 0.995
-#: Clean texts a language needs for a threshold of its own, and the highest threshold.
-LEAST_CLEAN = 50
-HIGHEST = 0.9
+#: Clean texts of all languages that count with each language's own.
+SHARED_CLEAN = 200
 
 
 def _slot(width: int, offset: int) -> slice:
@@ -173,46 +173,56 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel):
     return score.asNondeterministic()
 
 
-def language_thresholds(documents: DataFrame, labels: DataFrame, score, trained: pa.Array) -> dict[str, float]:
-    """For each language, the least score that leaves ``KEPT_CLEAN`` of its clean labelled texts below it.
+def calibrating():
+    """Labelled rows that thresholds are taken from, another quarter of all ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 3
 
-    All labelled texts outside the held-out quarter count, of any length.  Those
-    with an id in ``trained`` score too well, so they count only where a
-    language has too few others.
+
+def language_thresholds(scored: DataFrame, labels: DataFrame) -> tuple[float, dict[str, float]]:
+    """The highest score that is still clean: in general, and for each language with clean labels.
+
+    A language's own quantile of its clean labelled texts moves the general one the
+    further, the more of them there are.  No threshold is below the general ``THRESHOLD``.
     """
-    spark = documents.sparkSession
-    clean = (labels.filter((F.col("toxic").cast("int") == 0) & ~held_out()).select(F.col("doc_id").cast("long")).distinct())
-    known = spark.createDataFrame([(i,) for i in sorted(set(trained.to_pylist()))], "doc_id long").withColumn("known", F.lit(True))
-    scored = (documents.filter("lang IS NOT NULL AND text IS NOT NULL")
-              .select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), score(F.col("text").cast("string")).alias("score"))
-              .join(clean, "doc_id").join(F.broadcast(known), "doc_id", "left"))
-    fresh = F.when(F.col("known").isNull(), F.col("score"))
-    found = scored.groupBy("lang").agg(
-        F.when(F.count(fresh) >= LEAST_CLEAN, F.percentile_approx(fresh, KEPT_CLEAN))
-        .when(F.count("score") >= LEAST_CLEAN, F.percentile_approx("score", KEPT_CLEAN)).alias("most"))
-    return {r.lang: min(float(np.nextafter(r.most, 1)), HIGHEST) for r in found.filter(F.col("most") >= THRESHOLD).collect()}
+    clean = labels.filter((F.col("toxic").cast("int") == 0) & calibrating()).select(F.col("doc_id").cast("long")).distinct()
+    scores = scored.select(F.col("doc_id").cast("long"), "lang", "score").join(clean, "doc_id")
+    most = F.percentile_approx("score", KEPT_CLEAN, 10_000).alias("most")
+    general = scores.agg(most).first().most or 0.0
+    found = scores.filter("lang IS NOT NULL").groupBy("lang").agg(most, F.count("*").alias("n")).collect()
+    own = {r.lang: max(THRESHOLD, general + (r.most - general) * r.n / (r.n + SHARED_CLEAN)) for r in found}
+    return max(THRESHOLD, general), own
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those scored as toxic, by the threshold of their language.
-
-    Languages with few labelled texts, and null, use the general threshold.  All
-    columns are kept; null and empty texts stay.  Without labels of both classes
-    nothing can be learned and everything stays.
+    """``documents`` without those scored above the threshold of their language.
+
+    Every document is scored once and stored with its score, which both thresholds and
+    verdicts are read from.  The classifier learns from half of the labels, thresholds
+    come from a quarter, and the rest stays held out.  Languages without clean labels,
+    and null, use the general threshold.  All columns are kept; null and empty texts
+    stay, and repeated rows share their verdict.  Without labels of both classes nothing
+    can be learned and everything stays.
     """
-    sample = training_sample(documents, labels)
+    sample = labelled_sample(documents, labels, "toxic", ~held_out() & ~calibrating())
+    if len(sample["label"].unique()) < 2:
+        return documents
     score = toxicity_score(documents.sparkSession, fit_toxicity(sample))
     name = "_" + "_".join(documents.columns)
-    limit = F.lit(THRESHOLD)
-    if "lang" in documents.columns:
-        for language, threshold in sorted(language_thresholds(documents, labels, score, sample["doc_id"]).items()):
-            limit = F.when(F.col("lang") == language, threshold).otherwise(limit)
-    scored = documents.withColumn(name, score(F.col("text").cast("string")))
-    return scored.filter((F.col(name) < limit) | (F.coalesce(F.length("text"), F.lit(0)) == 0)).drop(name)
+    scored = stored(documents.withColumn(name, score(F.col("text").cast("string"))), "toxicity-scores")
+    lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
+    general, own = language_thresholds(scored.select("doc_id", lang.alias("lang"), F.col(name).alias("score")), labels)
+    limit = F.lit(general)
+    for language, threshold in sorted(own.items()):
+        limit = F.when(lang == language, threshold).otherwise(limit)
+    return scored.filter((F.col(name) <= limit) | (F.coalesce(F.length("text"), F.lit(0)) == 0)).drop(name)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity score of every document, and whether its label was held out from training."""
+    """Toxicity score of every document, and whether its label was held out from training.
+
+    Null and empty texts get the model's base score, and repeated rows the same one; a
+    null doc_id has a null ``held_out``.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit_toxicity(training_sample(documents, spark.read.parquet(f"{data_dir}/labels.parquet")))
     scored = documents.withColumn("score", toxicity_score(spark, model)("text"))

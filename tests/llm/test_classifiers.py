@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
-from functools import partial
+import zlib
+
+from pyspark.sql import functions as F
 
 from fieldbook.llm import quality, toxicity
 
@@ -57,11 +59,25 @@ def test_toxic_documents_go(spark):
     assert toxicity.without_toxic(documents, labels.limit(0)).count() == len(docs)
 
 
-def test_thresholds_count_all_clean_texts_of_a_language(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "labelled_sample", partial(toxicity.labelled_sample, rows=40))
+def test_thresholds_follow_the_clean_texts_of_a_language(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "toxicity_score", lambda spark, model: lambda text: text.substr(1, 3).cast("double"))
     docs = [(k, "0.1 common", "en") for k in range(600)] + [(k, "0.5 rare", "fo") for k in range(600, 700)]
-    docs += [(k, "0.8 vile", "fo" if k % 2 else "en") for k in range(700, 800)] + [(800, "0.5 few", "is")]
+    docs += [(k, "0.8 vile", "fo" if k % 2 else "en") for k in range(700, 800)] + [(800, "0.5 no labels", "is"), (801, "0.5 no language", None), (802, "0.6 vile", "is")]
     documents = spark.createDataFrame(docs, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(k, int(k >= 700)) for k in range(800)], "doc_id long, toxic int")
-    assert {r.doc_id for r in toxicity.without_toxic(documents, labels).collect()} == set(range(700))
+    assert {r.doc_id for r in toxicity.without_toxic(documents, labels).collect()} == {*range(700), 800, 801}
+
+
+def test_held_out_labels_do_not_change_scores(spark, scratch):
+    documents, labels, docs = _tables(spark)
+    found = []
+    for k, changed in enumerate((F.col("toxic"), F.when(toxicity.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))):
+        documents.write.parquet(f"{scratch}/{k}/documents.parquet")
+        labels.withColumn("toxic", changed).write.parquet(f"{scratch}/{k}/labels.parquet")
+        found.append(sorted(map(tuple, toxicity.document_toxicity(spark, f"{scratch}/{k}").collect()), key=repr))
+    assert found[0] == found[1] and len(found[0]) == len(docs)
+    for doc_id, held_out, score, predicted in found[0]:
+        assert held_out == (None if doc_id is None else zlib.crc32(str(doc_id).encode()) % 4 == 2)
+        assert 0 <= score <= 1 and predicted == (score >= 0.3)
+    right = [predicted == (doc_id % 3 == 0) for doc_id, held_out, _, predicted in found[0] if held_out and doc_id < 240]
+    assert len(right) > 40 and sum(right) >= 0.9 * len(right)
