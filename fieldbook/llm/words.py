@@ -12,6 +12,7 @@ any two sharing a hash is about n * n / 2**65.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,9 +72,18 @@ class Words:
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.starts))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds about ``limit`` text bytes, or one longer row."""
+    release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -85,6 +95,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(begin + 1, int(np.searchsorted(sizes, before + limit, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
+    release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
