@@ -11,12 +11,15 @@ order: similar sets then share at least those more.  The order puts signatures
 seen often last.  So passages that many documents share seldom give two of them
 enough common signatures.
 
-Candidate pairs are then compared exactly.
+A sketch of each set bounds from below how many features two sets differ in.  It
+drops most candidate pairs that are not similar while they are joined, and the
+others are then compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +50,9 @@ COUNTER_BITS = 18
 PARTNERS = 3
 #: Bit map of sets to compare, a fixed 2 MB.
 NODE_FILTER_BITS = 24
-SET_SCHEMA = "doc_id long, n_shingles long, node long, least_shared int, segment long, counts binary"
+#: Numbers of 64 bits in a set's sketch.
+SKETCH_LONGS = 8
+SET_SCHEMA = "doc_id long, n_shingles long, node long, least_shared int, sketch array<long>, segment long, counts binary"
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -73,6 +78,17 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[()])
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of some bits.
+
+    A shingle that only one of two sets has changes one bit, so their sketches
+    differ in no more bits than the sets in shingles.
+    """
+    bits = 64 * SKETCH_LONGS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _bands(size: int) -> list[int]:
     """Lower size bounds of the bands a set signs for; 0 is the band of small sets."""
     if size < SMALL:
@@ -132,7 +148,7 @@ def signatures_of(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _sets_and_counts(documents: DataFrame) -> DataFrame:
     """One row per document that describes its set, and rows of signature counts per task."""
-    names = ["doc_id", "n_shingles", "node", "least_shared", "segment", "counts"]
+    names = ["doc_id", "n_shingles", "node", "least_shared", "sketch", "segment", "counts"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
@@ -149,10 +165,11 @@ def _sets_and_counts(documents: DataFrame) -> DataFrame:
                         np.add.at(counts, _counter(own), 1)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(least, pa.int32()), pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())], names)
+                 pa.array(least, pa.int32()), pa.array([sketch_of(s) for s in sets], pa.list_(pa.int64())),
+                 pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())], names)
         none = pa.nulls(SEGMENTS, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, none.cast(pa.int32()), pa.array(range(SEGMENTS), pa.int64()),
+            [none, none, none, none.cast(pa.int32()), pa.nulls(SEGMENTS, pa.list_(pa.int64())), pa.array(range(SEGMENTS), pa.int64()),
              pa.array([c.astype(np.uint32).tobytes() for c in np.split(counts, SEGMENTS)], pa.binary())], names)
 
     return stored(documents.mapInArrow(work, SET_SCHEMA), "shingle-sets")
@@ -232,17 +249,17 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, shared: DataFrame) -> DataFrame:
-    """(member, size, least_shared, shared_part) of sets that share enough signatures to have a partner.
+    """(member, size, least_shared, sketch, shared_part) of sets that share enough signatures to have a partner.
 
     A partner has at least three quarters of the size, which bounds the least
     number of common signatures, unless some set's features are crowded.
     """
     sets = (rows.filter("node IS NOT NULL").groupBy(F.col("node").alias("member"))
-            .agg(F.first("n_shingles").alias("size"), F.first("least_shared").alias("least_shared")))
+            .agg(F.first("n_shingles").alias("size"), F.first("least_shared").alias("least_shared"), F.first("sketch").alias("sketch")))
     crowded = not rows.filter(F.col("least_shared") < F.greatest(F.lit(1), F.floor(F.col("n_shingles") / 10))).filter("n_shingles > 0").isEmpty()
     least = F.lit(1) if crowded else F.greatest(F.lit(1), F.floor(F.col("size") * SIMILAR[0] / SIMILAR[1] / 10))
     return (shared.groupBy("member").count().join(sets, "member").filter(F.col("count") >= least)
-            .select("member", "size", "least_shared", (F.col("count") / F.col("size")).alias("shared_part")))
+            .select("member", "size", "least_shared", "sketch", (F.col("count") / F.col("size")).alias("shared_part")))
 
 
 def _placed(shared: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -253,8 +270,12 @@ def _placed(shared: DataFrame, nodes: DataFrame, components: DataFrame) -> DataF
 
 
 def _fits(a: str, b: str) -> Column:
-    """Whether two set sizes allow the sets to be similar."""
-    return (F.col(a) * SIMILAR[1] >= F.col(b) * SIMILAR[0]) & (F.col(b) * SIMILAR[1] >= F.col(a) * SIMILAR[0])
+    """Whether the sizes and sketches of two sets, with these prefixes, allow them to be similar."""
+    size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
+    apart = reduce(Column.__add__, [
+        F.bit_count(F.get(f"{a}sketch", k).bitwiseXOR(F.get(f"{b}sketch", k))) for k in range(SKETCH_LONGS)])
+    return ((size_a * SIMILAR[1] >= size_b * SIMILAR[0]) & (size_b * SIMILAR[1] >= size_a * SIMILAR[0])
+            & (apart * sum(SIMILAR) <= (size_a + size_b) * (SIMILAR[1] - SIMILAR[0])))
 
 
 def _partners(placed: DataFrame) -> DataFrame:
@@ -264,9 +285,9 @@ def _partners(placed: DataFrame) -> DataFrame:
     the least changed copy of a group does.  A member takes those who were named
     by most of its signatures.
     """
-    drawn = placed.groupBy("key").agg(F.max_by(F.struct("member", "size"), F.struct("shared_part", "member")).alias("other"))
+    drawn = placed.groupBy("key").agg(F.max_by(F.struct("member", "size", "sketch"), F.struct("shared_part", "member")).alias("other"))
     times = (placed.join(drawn, "key")
-             .filter((F.col("member") != F.col("other.member")) & _fits("size", "other.size"))
+             .filter((F.col("member") != F.col("other.member")) & _fits("", "other."))
              .groupBy(F.col("member").alias("b"), F.col("other.member").alias("a"), "least_shared").count()
              .filter("2 * count >= least_shared"))
     best = F.slice(F.sort_array(F.collect_list(F.struct("count", "a")), asc=False), 1, PARTNERS)
@@ -278,7 +299,7 @@ def _apart(placed: DataFrame) -> DataFrame:
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rows = stored(placed.drop("shared_part").join(mixed.select("key"), "key"), "open-signatures")
     a, b = rows.alias("a"), rows.alias("b")
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _fits("a.size", "b.size"))
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _fits("a.", "b."))
             .groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b"))
             .agg(F.count("*").alias("times"), F.first(F.least("a.least_shared", "b.least_shared")).alias("least"))
             .filter("times >= least").select("a", "b"))

@@ -75,6 +75,15 @@ def test_similar_sets_always_share_a_signature():
         assert len(shared) >= min(similarity._all_signatures(a)[1], similarity._all_signatures(b)[1]) > 0
 
 
+def test_sketches_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 300, 5000):
+        a = rng.integers(0, 1 << 63, size, np.uint64)
+        b = np.concatenate([a[:size * 2 // 3], rng.integers(0, 1 << 63, size // 4, np.uint64)])
+        apart = np.bitwise_count((similarity.sketch_of(a) ^ similarity.sketch_of(b)).view(np.uint64)).sum()
+        assert apart <= len(np.setxor1d(a, b)) and (apart > size / 7 or size in (0, 1, 5000))
+
+
 def test_one_row_of_a_group_stays_where_ids_repeat(spark):
     one, two, three = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
     rows = [(1, one), (2, f"{one} end"), (2, two), (3, three), (3, three), (3, f"{three} end"), (4, ""), (4, ""), (None, one)]
