@@ -8,6 +8,7 @@ each word tells where at least ``WINDOW`` item words recur.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fieldbook.llm.repeats import stored
 from fieldbook.llm.words import ALPHANUMERIC, Words, text_slices, words_of
 
 WINDOW = 10
@@ -133,6 +135,7 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, np.nda
 
 
 def _matcher(spark: SparkSession, items: list[tuple[str, np.ndarray]], window: int):
+    """A column function from text to matches, and the broadcast that it reads."""
     vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(words for _, words in items)]))
     automaton = SuffixAutomaton([(name, np.searchsorted(vocabulary, words).tolist()) for name, words in items], window)
     shared = spark.sparkContext.broadcast((vocabulary, automaton))
@@ -162,7 +165,7 @@ def _matcher(spark: SparkSession, items: list[tuple[str, np.ndarray]], window: i
             parts = [match(part.column("text")) for part in text_slices(iter([batch]))]
             yield pa.concat_arrays(parts) if parts else match(column)
 
-    return matcher.asNondeterministic()
+    return matcher.asNondeterministic(), shared
 
 
 def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, name: str = "benchmark_match",
@@ -175,17 +178,26 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, name: str
     words and the ids of the items as text.  Words are runs of digits, letters
     and non-ASCII characters, in any ASCII case.  Null and empty texts have no
     words; items without words are never found; a null item id is empty text.
+
+    A benchmark of more than ``block_words`` words is matched block by block.  The hits
+    of a block are stored before the next one is sent to the executors.
     """
-    matches = [_matcher(documents.sparkSession, block, window)(F.col("text").cast("string"))
-               for block in _blocks(benchmark, block_words)]
-    found = documents.withColumn(name, matches[0])
-    for more in matches[1:]:
-        found = found.withColumn(f"{name}_more", more).withColumn(name, F.struct(
-            F.col(name)["n_words"].alias("n_words"),
-            F.array_sort(F.array_union(F.col(name)["hit_words"], F.col(f"{name}_more")["hit_words"])).alias("hit_words"),
-            F.array_sort(F.array_union(F.col(name)["items"], F.col(f"{name}_more")["items"])).alias("items")))
-        found = found.drop(f"{name}_more")
-    return found
+    blocks, text, key = _blocks(benchmark, block_words), F.col("text").cast("string"), f"{name}_key"
+    first, _ = _matcher(documents.sparkSession, next(blocks), window)
+    found, more = documents.withColumn(name, first(text)), []
+    for block in blocks:
+        match, shared = _matcher(documents.sparkSession, block, window)
+        hits = documents.select(F.xxhash64(text).alias(key), match(text).alias("more"))
+        more.append(stored(hits.filter(F.size("more.hit_words") > 0).dropDuplicates([key]), "benchmark-hits"))
+        shared.unpersist()
+    if not more:
+        return found
+    merged = lambda part: F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"more.{part}"))))
+    others = reduce(DataFrame.union, more).groupBy(key).agg(merged("hit_words").alias(f"{name}_words"), merged("items").alias(f"{name}_items"))
+    united = lambda part, other: F.coalesce(F.array_sort(F.array_union(F.col(name)[part], F.col(other))), F.col(name)[part]).alias(part)
+    return (found.withColumn(key, F.xxhash64(text)).join(others, key, "left")
+            .withColumn(name, F.struct(F.col(name)["n_words"].alias("n_words"), united("hit_words", f"{name}_words"), united("items", f"{name}_items")))
+            .select(*found.columns))
 
 
 @F.arrow_udf(StringType())

@@ -132,7 +132,7 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW, filter
     """
     keyed = documents.select("doc_id", F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("row_key"))
     places = (repeated_windows(keyed, window, filter_bits).groupBy(F.col("member").alias("row_key"))
-              .agg(F.collect_list("place").alias("places")))
+              .agg(F.collect_set("place").alias("places")))
 
     @F.arrow_udf(CLEANED_TYPE)
     def clean(texts: pa.Array, places: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.llm.repeats import stored
-from fieldbook.llm.words import ALPHANUMERIC, find_spans, text_bytes, text_slices, words_of
+from fieldbook.llm.words import ALPHANUMERIC, find_spans, release_memory, text_bytes, text_slices, words_of
 
 #: Part of a document's normaliser that follows its length, in percent.
 LENGTH_SHARE = 75
@@ -140,9 +140,9 @@ def _term_weights(index: Index, vocabulary: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            at, known = _known(batch["terms"].flatten().to_numpy(), shared.value)
-            found += np.bincount(at[known], batch["sizes"].flatten().to_numpy()[known], len(found)).astype(np.int64)
+        for part in _few_strata(batches):
+            at, known = _known(part["terms"].flatten().to_numpy(), shared.value)
+            found += np.bincount(at[known], part["sizes"].flatten().to_numpy()[known], len(found)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(found)), pa.array(found[found > 0])], ["term", "df"])
 
     df = np.zeros(len(vocabulary), np.int64)
@@ -151,6 +151,13 @@ def _term_weights(index: Index, vocabulary: np.ndarray) -> np.ndarray:
     return np.array([math.floor(1000 * math.log((2 * index.n_documents + 2) / (2 * n + 1))) for n in df.tolist()], np.int64)
 
 
+def _few_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
+    for batch in batches:
+        for begin in range(0, batch.num_rows, STRATA):
+            yield batch.slice(begin, STRATA)
+
+
 def _known(terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each term in the sorted vocabulary, and whether it is there."""
     at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
@@ -233,9 +240,8 @@ def _search_block(index: Index, ids: list, terms: list[np.ndarray], id_type: str
         if int((times @ weights).max()) * 10**6 < 1 << 53:
             times = times.astype(np.float64)
         top = TopHits(len(terms), k)
-        for batch in batches:
-            for begin in range(0, batch.num_rows, STRATA):
-                _visit(batch.slice(begin, STRATA), vocabulary, weights, times, top)
+        for part in _few_strata(batches):
+            _visit(part, vocabulary, weights, times, top)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in top.best()], ["query", "doc_id", "score"])
 
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))

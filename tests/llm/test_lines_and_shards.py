@@ -100,3 +100,14 @@ def test_shards_fit_and_split_only_when_over_the_limit(spark):
             assert sum(n for s, n in size.items() if s.startswith(shard[:-1])) > 1000
     assert {r.shard for r in sharding.assign_shards(table).collect()} == {""}
     assert sharding.assign_shards(table.limit(0)).count() == 0
+
+
+def test_stored_shards_hold_all_documents(spark, scratch):
+    rows = [(k, "x" * (k % 70), f"s{k % 3}", 7) for k in range(900)] + [(None, None, None, 7), (5, "é" * 900, "s", 7), (5, "é" * 900, "s", 7)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, shard int").repartition(3)
+    for limit in (1500, 1 << 30):
+        sharding.write_shards(table, f"{scratch}/{limit}", limit)
+        found = sharding.read_shards(spark, f"{scratch}/{limit}")
+        assert sorted(map(tuple, found.select("doc_id", "text", "source").collect()), key=repr) == sorted((r[:3] for r in rows), key=repr)
+        assigned = sharding.assign_shards(table, limit).select("doc_id", "shard")
+        assert sorted(map(tuple, found.select("doc_id", "shard").collect()), key=repr) == sorted(map(tuple, assigned.collect()), key=repr)
