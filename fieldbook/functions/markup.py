@@ -80,6 +80,22 @@ class _ContainerTracker:
                 self.depth -= 1
 
 
+class _TextTracker(_ContainerTracker):
+    """Collects the text inside containers too, with a line break wherever markup parts it."""
+
+    def __init__(self, tag: str, container_id: str | None):
+        super().__init__(tag, container_id)
+        self.text = []
+
+    def part(self, *_) -> None:
+        if self.depth > 0:
+            self.text.append("\n")
+
+    def characters(self, data: str) -> None:
+        if self.depth > 0:
+            self.text.append(data)
+
+
 STANDALONE = '<?xml version="1.0" standalone="yes"?>'
 XML_DECLARATION = re.compile(r"\A<\?xml\s[^>]*\?>")
 
@@ -97,11 +113,42 @@ def strict_container_hrefs(html: str | None, tag: str = DEFAULT_TAG,
     parser = expat.ParserCreate()
     parser.StartElementHandler = tracker.start
     parser.EndElementHandler = lambda name: tracker.end()
+    return tracker.hrefs, _parse(parser, html)
+
+
+def _parse(parser: expat.XMLParserType, html: str) -> bool:
+    """Read ``html`` as far as it is well-formed, and tell whether all of it is."""
     try:
         parser.Parse(STANDALONE + XML_DECLARATION.sub("", html, count=1), True)
-        return tracker.hrefs, True
+        return True
     except expat.ExpatError:
-        return tracker.hrefs, False
+        return False
+
+
+def strict_container_text(html: str | None, tag: str = DEFAULT_TAG,
+                          container_id: str | None = DEFAULT_CONTAINER_ID) -> tuple[list[str], str]:
+    """(hrefs, text) inside containers, read as ``strict_container_hrefs`` does.
+
+    Tags, comments and processing instructions part the text by a line break.
+    """
+    if html is None:
+        return [], ""
+    tracker = _TextTracker(tag, container_id)
+    parser = expat.ParserCreate()
+
+    def start(name: str, attrs: dict) -> None:
+        tracker.part()
+        tracker.start(name, attrs)
+
+    def end(name: str) -> None:
+        tracker.part()
+        tracker.end()
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.CommentHandler = parser.ProcessingInstructionHandler = tracker.part
+    parser.CharacterDataHandler = tracker.characters
+    _parse(parser, html)
+    return tracker.hrefs, "".join(tracker.text)
 
 
 class _LenientReader(HTMLParser):
@@ -152,6 +199,16 @@ def strict_links_udf(tag: str = DEFAULT_TAG, container_id: str | None = DEFAULT_
     return strict_links.asNondeterministic()  # so that filters on the result do not parse again
 
 
+def strict_text_udf(tag: str = DEFAULT_TAG, container_id: str | None = DEFAULT_CONTAINER_ID):
+    """A pandas UDF: html string -> struct<hrefs array<string>, text string>."""
+
+    @F.pandas_udf("hrefs array<string>, text string")
+    def strict_text(html: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([strict_container_text(h, tag, container_id) for h in html], columns=["hrefs", "text"])
+
+    return strict_text.asNondeterministic()
+
+
 def lenient_links_udf(tag: str = DEFAULT_TAG, container_id: str | None = DEFAULT_CONTAINER_ID):
     """A pandas UDF: html string -> array<string> of container hrefs, read leniently."""
 

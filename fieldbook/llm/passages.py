@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbook.llm.repeats import hash_filter, in_filter, rows_of_shared_keys
+from fieldbook.llm.repeats import hash_filter, in_filter
 from fieldbook.llm.words import Words, text_slices, window_hashes, words_of
 
 WINDOW = 35
@@ -80,8 +80,21 @@ def _piece_counts(documents: DataFrame, window: int, lengths: list[int], filters
     return documents.select("text").mapInArrow(work, "piece long, places long")
 
 
+def _third_and_later(keys: np.ndarray) -> np.ndarray:
+    """Whether a key already stands at two earlier places of ``keys``."""
+    order = np.argsort(keys, kind="stable")
+    later = np.zeros(len(keys), bool)
+    later[order[2:]] = keys[order[2:]] == keys[order[:-2]]
+    return later
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """(member, place) of every window of ``documents`` (row_key, text) that occurs elsewhere too."""
+    """(member, place) of every window of ``documents`` (row_key, text) that occurs elsewhere too.
+
+    Two places of a window in one slice of text prove that it recurs, so only they
+    go to the task that compares the window.  Its other places there are dealt
+    out by document, and a very common window never gathers all its places.
+    """
     lengths, filters = piece_lengths(window), []
     for _ in lengths[:-1]:
         counted = _piece_counts(documents, window, lengths, filters).groupBy("piece").agg(F.sum("places").alias("places"))
@@ -94,13 +107,15 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, filter_bits: in
             windows = _open_windows(words, window, lengths, shared.value)
             if len(windows):
                 rows = np.searchsorted(words.first, windows, "right") - 1
+                keys = window_hashes(words.hashes, window)[windows].view(np.int64)
+                members, proven = part.column("row_key").to_numpy()[rows], _third_and_later(keys)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(window_hashes(words.hashes, window)[windows].view(np.int64)),
-                     pa.array(part.column("row_key").to_numpy()[rows]),
-                     pa.array(windows - words.first[rows], pa.int32())], ["key", "member", "place"])
+                    [pa.array(np.where(proven, members, keys)), pa.array(proven), pa.array(members),
+                     pa.array(windows - words.first[rows], pa.int32())], ["key", "proven", "member", "place"])
 
-    found = documents.select("row_key", "text").mapInArrow(work, "key long, member long, place int")
-    return rows_of_shared_keys(found).select("member", "place")
+    found = documents.select("row_key", "text").mapInArrow(work, "key long, proven boolean, member long, place int")
+    alike = F.count(F.lit(1)).over(Window.partitionBy("key", "proven"))
+    return found.withColumn("alike", alike).filter("proven OR alike > 1").select("member", "place")
 
 
 def _clean(texts: pa.Array, places: pa.Array, window: int) -> pa.Array:

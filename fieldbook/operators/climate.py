@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,3 +149,43 @@ def monthly_anomalies(monthly: DataFrame, normals: DataFrame) -> DataFrame:
     return (monthly.join(normals, ["station_id", "element", "month"])
             .groupBy("element", "year", "month")
             .agg(F.count(F.lit(1)).alias("n_stations"), F.avg(F.col("mean") - F.col("normal")).alias("anomaly")))
+
+
+TREND_TYPE = "struct<first_year: int, last_year: int, n_pairs: bigint, trend: double>"
+
+
+def _median_slope(months: np.ndarray, years: np.ndarray, means: np.ndarray) -> dict | None:
+    """The median change per decade over all pairs of years of the same month, or None without a pair."""
+    slopes, paired = [], []
+    for month in np.unique(months):
+        year, mean = years[months == month], means[months == month]
+        if len(year) > 1:
+            a, b = np.triu_indices(len(year), 1)
+            slopes.append((mean[b] - mean[a]) / (year[b] - year[a]))
+            paired.append(year)
+    if not slopes:
+        return None
+    slopes, paired = np.concatenate(slopes), np.concatenate(paired)
+    return {"first_year": int(paired.min()), "last_year": int(paired.max()), "n_pairs": len(slopes), "trend": 10 * float(np.median(slopes))}
+
+
+def station_trends(monthly: DataFrame) -> DataFrame:
+    """(station_id, element, first_year, last_year, n_pairs, trend) from monthly means.
+
+    The trend is the median slope between any two years of the same calendar month,
+    per decade, so seasons, gaps and single odd years do not bend it.  Stations
+    without two years of one month have no row.  A task holds one station's
+    monthly means, at most twelve a year, and its pairs never become rows.
+    """
+    @F.arrow_udf(TREND_TYPE)
+    def trend(series: pa.Array) -> pa.Array:
+        found = []
+        for entry in series:
+            parts = entry.values
+            found.append(_median_slope(*(parts.field(name).to_numpy() for name in ("month", "year", "mean"))))
+        return pa.array(found, pa.struct([("first_year", pa.int32()), ("last_year", pa.int32()),
+                                          ("n_pairs", pa.int64()), ("trend", pa.float64())]))
+
+    return (monthly.groupBy("station_id", "element").agg(F.collect_list(F.struct("month", "year", "mean")).alias("series"))
+            .select("station_id", "element", trend("series").alias("found")).where("found IS NOT NULL")
+            .select("station_id", "element", "found.*"))

@@ -112,33 +112,26 @@ def page_parse_report(parsed: DataFrame) -> DataFrame:
                          F.size("links").alias("n_links"))
 
 
-def graph_summary(records: DataFrame, adjacency: DataFrame) -> DataFrame:
+def graph_summary(adjacency: DataFrame) -> DataFrame:
     """One row describing the graph's size and shape.
 
-    Each figure is a one-row aggregate tagged with its name; a final global
-    aggregate lays them side by side, so the plan has no cross join.
+    Node figures come from one table with the records and links of every name, edge
+    figures from the distinct links; no page's whole list of links is gathered.
     """
-    pairs = adjacency.select("page", F.explode("links").alias("target"))
-    nodes = graph_nodes(adjacency)
-    missing = missing_targets(adjacency)
-    figures = [
-        ("n_records", records.agg(F.count(F.lit(1)).alias("v"))),
-        ("n_pages", records.agg(F.countDistinct("page").alias("v"))),
-        ("n_nodes", nodes.agg(F.count(F.lit(1)).alias("v"))),
-        ("n_links", pairs.agg(F.count(F.lit(1)).alias("v"))),
-        ("n_edges", pairs.distinct().agg(F.count(F.lit(1)).alias("v"))),
-        ("n_self_links", pairs.where(F.col("page") == F.col("target")).distinct()
-         .agg(F.count(F.lit(1)).alias("v"))),
-        ("n_dangling", nodes.agg(F.count_if(F.size("links") == 0).alias("v"))),
-        ("n_missing", missing.agg(F.count(F.lit(1)).alias("v"))),
-    ]
-    tagged = None
-    for name, df in figures:
-        row = df.select(F.lit(name).alias("figure"), F.col("v").cast("bigint").alias("v"))
-        tagged = row if tagged is None else tagged.unionByName(row)
-    return tagged.agg(*[
-        F.coalesce(F.max(F.when(F.col("figure") == name, F.col("v"))), F.lit(0)).alias(name)
-        for name, _ in figures])
+    edges = adjacency.select("page", F.explode("links").alias("target")).distinct()
+    names = (adjacency.select("page", F.lit(1).alias("records"), F.size("links").alias("links"))
+             .unionByName(adjacency.select(F.explode("links").alias("page"), F.lit(0).alias("records"), F.lit(0).alias("links"))))
+    nodes = names.groupBy("page").agg(F.sum("records").alias("records"), F.sum("links").alias("links"))
+    node_figures = nodes.agg(
+        F.sum("records").alias("n_records"), F.count_if(F.col("records") > 0).alias("n_pages"),
+        F.count(F.lit(1)).alias("n_nodes"), F.sum("links").alias("n_links"),
+        F.count_if(F.col("links") == 0).alias("n_dangling"), F.count_if(F.col("records") == 0).alias("n_missing"))
+    edge_figures = edges.agg(F.count(F.lit(1)).alias("n_edges"),
+                             F.count_if(F.col("page") == F.col("target")).alias("n_self_links"))
+    order = ["n_records", "n_pages", "n_nodes", "n_links", "n_edges", "n_self_links", "n_dangling", "n_missing"]
+    # Two one-row tables, laid side by side by an aggregate.
+    return (node_figures.unionByName(edge_figures, allowMissingColumns=True)
+            .agg(*[F.coalesce(F.max(name), F.lit(0)).cast("bigint").alias(name) for name in order]))
 
 
 def approx_node_count(adjacency: DataFrame, relative_error: float = 0.01) -> DataFrame:

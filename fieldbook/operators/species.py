@@ -1,4 +1,4 @@
-"""How often species are reported, by month."""
+"""How often species are reported, by month, and which are reported together."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.parsing import split_csv_fields
@@ -33,6 +33,12 @@ def _states(counts: pa.Array) -> np.ndarray:
     return states[coded.indices.fill_null(len(states) - 1).to_numpy(zero_copy_only=False)]
 
 
+def _counts(fields: Column) -> Column:
+    """The species fields of a record; those that it lacks are null, so unknown."""
+    padded = F.concat(fields, F.array_repeat(F.lit(None).cast("string"), LAST_SPECIES + 1))
+    return F.slice(padded, FIRST_SPECIES + 1, LAST_SPECIES - FIRST_SPECIES + 1)
+
+
 def month_counts(records: DataFrame) -> DataFrame:
     """(month, known, reported): arrays with a number for each species field, a few rows per task and month.
 
@@ -57,9 +63,7 @@ def month_counts(records: DataFrame) -> DataFrame:
 
     month = F.get("fields", MONTH_FIELD)
     whole = F.when(month.rlike(r"^[+-]?[0-9]+\z"), month.try_cast("int"))
-    # Records without some of the fields get nulls for them, which are unknown counts.
-    counts = F.slice(F.concat("fields", F.array_repeat(F.lit(None).cast("string"), LAST_SPECIES + 1)), FIRST_SPECIES + 1, n_species)
-    return records.select(whole.alias("month"), counts.alias("counts")).mapInArrow(add, "month int, known array<long>, reported array<long>")
+    return records.select(whole.alias("month"), _counts(F.col("fields")).alias("counts")).mapInArrow(add, "month int, known array<long>, reported array<long>")
 
 
 def taxa(lines: DataFrame) -> DataFrame:
@@ -81,3 +85,45 @@ def species_frequency(lines: DataFrame) -> DataFrame:
               .agg(F.sum("n.known").alias("n_known"), F.sum("n.reported").alias("n_reported")))
     return (counts.join(taxa(lines), "field", "left")
             .select("field", "month", "taxon", "n_known", "n_reported", F.try_divide("n_reported", "n_known").cast("double").alias("frequency")))
+
+
+PAIR_COUNTS = ("n_known", "n_a", "n_b", "n_both")
+
+
+def pair_counts(records: DataFrame) -> DataFrame:
+    """(field_a, field_b, n_known, n_a, n_b, n_both): a task's counts for each pair of species fields.
+
+    Products of 0/1 matrices count all pairs of a slice of checklists at once, so
+    a task gives at most one row per pair, however many checklists it reads.
+    """
+    n_species = LAST_SPECIES - FIRST_SPECIES + 1
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, n_species, n_species), np.int64)
+        for batch in batches:
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(begin, SLICE_ROWS)
+                states = _states(part["counts"].flatten()).reshape(part.num_rows, n_species)
+                known, reported = (states > 0).astype(np.float32), (states > 1).astype(np.float32)
+                # Exact: a slice has far fewer rows than float32 has whole numbers.
+                sums += np.stack([known.T @ known, reported.T @ known, reported.T @ reported]).astype(np.int64)
+        known, one, both = sums
+        a, b = np.nonzero(np.triu(known, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
+            (a + FIRST_SPECIES).astype(np.int32), (b + FIRST_SPECIES).astype(np.int32), known[a, b], one[a, b], one[b, a], both[a, b])],
+            ["field_a", "field_b", *PAIR_COUNTS])
+
+    schema = "field_a int, field_b int, " + ", ".join(f"{name} long" for name in PAIR_COUNTS)
+    return records.select(_counts(F.col("fields")).alias("counts")).mapInArrow(add, schema)
+
+
+def species_associations(lines: DataFrame) -> DataFrame:
+    """(field_a, field_b, n_known, n_a, n_b, n_both, lift) for species that checklist lines report together.
+
+    Only records where both counts are known are compared.  A lift of 1 is what
+    independent species would have; rare pairs are kept.
+    """
+    sums = (pair_counts(checklist_records(lines)).groupBy("field_a", "field_b")
+            .agg(*[F.sum(name).alias(name) for name in PAIR_COUNTS]).where("n_both > 0"))
+    lift = F.col("n_both").cast("double") * F.col("n_known") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return sums.withColumn("lift", lift)

@@ -15,7 +15,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.operators import drift, forest, quality, species
+from fieldbook.operators import drift, forest, importance, quality, species
 from fieldbook.operators.numbering import with_row_numbers
 from fieldbook.operators.parallelism import dealt_by_id, spread
 from fieldbook.plans import workspace
@@ -96,10 +96,19 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                lambda rows: rows.checkpoint(eager=True))
 
 
+def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = [read_table(spark, data_dir, table).select("line") for table in (CHECKLIST_LINES, CHECKLIST_SCORE_LINES)]
+    return lines[0].unionByName(lines[1])
+
+
 def species_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each species is reported in each month, over both checklist tables."""
-    lines = [read_table(spark, data_dir, table).select("line") for table in (CHECKLIST_LINES, CHECKLIST_SCORE_LINES)]
-    return species.species_frequency(lines[0].unionByName(lines[1]))
+    return species.species_frequency(_all_lines(spark, data_dir))
+
+
+def species_association_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which species are reported together more or less often than by chance, over both checklist tables."""
+    return species.species_associations(_all_lines(spark, data_dir))
 
 
 def shared_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +257,12 @@ def forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.accuracy(forest_validation_predictions(spark, data_dir))
 
 
+def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, the validation accuracy that the forest loses when its values are shuffled."""
+    fitted = _fitted(spark, data_dir)
+    return importance.feature_importance(fitted.model, fitted.validation)
+
+
 def soft_vote_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, label, prob, prediction) from averaged tree probabilities."""
     fitted = _fitted(spark, data_dir)
@@ -393,6 +408,28 @@ SELECT field, month, any_value(taxon) AS taxon, count(reported) AS n_known, coun
 FROM judged LEFT JOIN taxa USING (field) GROUP BY field, month
 """
 
+SPECIES_ASSOCIATION_SQL = r"""
+WITH lines AS (
+  SELECT line FROM checklist_lines UNION ALL SELECT line FROM checklist_score_lines),
+records AS (
+  SELECT row_number() OVER () AS record, string_split(line, ',') AS f FROM lines
+  WHERE coalesce(string_split(line, ',')[3] <> 'LATITUDE', true)),
+judged AS (
+  SELECT record, CAST(field AS INTEGER) AS field,
+         CASE WHEN f[field + 1] = 'X' THEN true
+              WHEN regexp_full_match(f[field + 1], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(f[field + 1] AS DOUBLE) > 0 END AS reported
+  FROM records, (SELECT unnest(range(19, 955)) AS field)),
+marks AS (
+  SELECT field, string_agg(CASE WHEN reported IS NULL THEN '0' ELSE '1' END, '' ORDER BY record)::BIT AS known,
+         string_agg(CASE WHEN reported THEN '1' ELSE '0' END, '' ORDER BY record)::BIT AS reported
+  FROM judged GROUP BY field),
+pairs AS (
+  SELECT a.field AS field_a, b.field AS field_b, bit_count(a.known & b.known) AS n_known, bit_count(a.reported & b.known) AS n_a,
+         bit_count(a.known & b.reported) AS n_b, bit_count(a.reported & b.reported) AS n_both
+  FROM marks a JOIN marks b ON a.field < b.field)
+SELECT *, n_both::DOUBLE * n_known / (n_a::DOUBLE * n_b) AS lift FROM pairs WHERE n_both > 0
+"""
+
 SHARED_CHECKLISTS_SQL = r"""
 WITH records AS (
   SELECT sha256(array_to_string(list_transform(string_split(line, ','),

@@ -156,6 +156,11 @@ def temperature_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_anomaly_job(_observations(spark, data_dir), new_run_dir(spark, "temperature_anomaly_job") + "/normals")
 
 
+def station_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each station's minimum and maximum temperatures rose or fell, per decade."""
+    return climate.station_trends(climate.monthly_means(temperature_readings(spark, data_dir)))
+
+
 def station_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-means job over the stored observations, writing to a fresh run folder."""
     out = new_run_dir(spark, "station_means_job") + "/lines"
@@ -322,6 +327,16 @@ SELECT element, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
 FROM departures WHERE n_years > 1 GROUP BY element, year, month
 """
 
+STATION_TREND_SQL = "WITH " + _DATED_SQL + r""",
+monthly AS (
+  SELECT station_id, element, year(obs_date) AS year, month(obs_date) AS month, avg(value) AS mean
+  FROM dated GROUP BY ALL)
+SELECT station_id, element, CAST(min(a.year) AS INTEGER) AS first_year, CAST(max(b.year) AS INTEGER) AS last_year,
+       count(*) AS n_pairs, 10 * median((b.mean - a.mean) / (b.year - a.year)) AS trend
+FROM monthly a JOIN monthly b USING (station_id, element, month) WHERE a.year < b.year
+GROUP BY station_id, element
+"""
+
 # Double text as the JVM prints it, for magnitudes from 0.001 to 10**7 (the
 # range of temperature means), where both engines print the shortest digits.
 _JVM_DOUBLE_TEXT = "CAST({x} AS VARCHAR)"

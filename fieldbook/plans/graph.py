@@ -8,13 +8,13 @@ session's shared folder.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators import graph as g
-from fieldbook.operators import navigation
+from fieldbook.operators import index, navigation
 from fieldbook.operators import ranking as r
 from fieldbook.plans.workspace import checkpoint_root, new_run_dir
 from fieldbook.sinks import text
@@ -115,7 +115,7 @@ def approx_node_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of graph size and shape figures."""
-    return g.graph_summary(_records(spark, data_dir), _stored_adjacency(spark, data_dir))
+    return g.graph_summary(_stored_adjacency(spark, data_dir))
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,20 +166,27 @@ def adjacency_text(spark: SparkSession, data_dir: str, output: str | None = None
 
 # ------------------------------------------------------------ ranking
 
+def _from_start(spark: SparkSession, data_dir: str, figure: Callable[[r.LinkGraph], DataFrame]) -> DataFrame:
+    """A result of the stored dump's graph, checkpointed so that the graph is released."""
+    graph = _graph(spark, data_dir)
+    result = _checkpointed(figure(graph))
+    graph.release()
+    return result
+
+
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """(page, rank = 1/N) per node."""
-    return _ranks(r.initial_state(_graph(spark, data_dir)))
+    return _from_start(spark, data_dir, lambda graph: _ranks(r.initial_state(graph)))
 
 
 def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """(page, inflow) received in one round from the starting ranks."""
-    graph = _graph(spark, data_dir)
-    return r.rank_inflow(graph, r.initial_state(graph))
+    return _from_start(spark, data_dir, lambda graph: r.rank_inflow(graph, r.initial_state(graph)))
 
 
 def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: starting rank held by nodes without links."""
-    return r.dangling_mass(r.initial_state(_graph(spark, data_dir)))
+    return _from_start(spark, data_dir, lambda graph: r.dangling_mass(r.initial_state(graph)))
 
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,6 +438,28 @@ def run_pagerank_job(page_lines: DataFrame, output: str, k: int = TOP_K,
     return top
 
 
+def run_search_index_job(page_lines: DataFrame, index_path: str, **rank_options) -> DataFrame:
+    """Dump lines to a search index of (word, page, n, rank), stored at ``index_path``.
+
+    Each page's markup is read once, for its links and its words.  The index is
+    sorted by word over all its files, so ``index.pages_with`` reads only the
+    few that can hold a word; a very common word spreads over several files.
+    """
+    checkpoint_root(page_lines.sparkSession)
+    parsed = _checkpointed(index.parse_texts(split_page_records(page_lines)))
+    graph = _graph_from(parsed.select("page", "links"))
+    state, _ = r.pagerank(graph, **rank_options)
+    graph.release()
+    rows = _checkpointed(index.word_counts(parsed).join(_ranks(state), "page").select("word", "page", "n", "rank"))
+    (rows.repartitionByRange("word", "page").sortWithinPartitions("word", "page").write.parquet(index_path))
+    return page_lines.sparkSession.read.parquet(index_path)
+
+
+def search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index of the stored dump lines, written to a fresh run folder."""
+    return run_search_index_job(read_table(spark, data_dir, PAGE_LINES), new_run_dir(spark, "search_index_job") + "/index")
+
+
 def pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking job over the stored dump lines, writing to a fresh run folder."""
     run = new_run_dir(spark, "pagerank_job")

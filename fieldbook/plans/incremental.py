@@ -24,6 +24,8 @@ from fieldbook.plans import workspace
 from fieldbook.sources.tables import OBSERVATIONS, read_table
 
 FILES_PER_COMMIT = 16
+#: Names of unapplied files that are listed, and held by the driver, at a time.
+FILES_LISTED = 10_000
 SUMMARY_SCHEMA = "station_id string, element string, total double, n bigint"
 
 
@@ -86,20 +88,17 @@ def apply_new_files(observations: DataFrame, store_path: str,
     """
     spark = observations.sparkSession
     store = SummaryStore(spark, store_path)
-    commits = 0
-    while max_commits is None or commits < max_commits:
-        files = pending_files(observations, store, files_per_commit)
-        if not files:
-            break
-        chosen = spark.createDataFrame([(f,) for f in files], "source_file string")
-        # at most files_per_commit names, so the broadcast is bounded
-        batch = observations.join(F.broadcast(chosen), "source_file", "left_semi")
-        partials = station_partials(usable_readings(batch))
-        summary = (store.summary().unionByName(partials)
-                   .groupBy("station_id", "element")
-                   .agg(F.sum("total").alias("total"), F.sum("n").cast("bigint").alias("n")))
-        store.commit(summary, files)
-        commits += 1
+    left = None if max_commits is None else max_commits * files_per_commit
+    while left != 0 and (listed := pending_files(observations, store, min(left or FILES_LISTED, FILES_LISTED))):
+        for begin in range(0, len(listed), files_per_commit):
+            files = listed[begin:begin + files_per_commit]
+            # names in a plain filter let the scan skip row groups without these files
+            partials = station_partials(usable_readings(observations.where(F.col("source_file").isin(files))))
+            summary = (store.summary().unionByName(partials)
+                       .groupBy("station_id", "element")
+                       .agg(F.sum("total").alias("total"), F.sum("n").cast("bigint").alias("n")))
+            store.commit(summary, files)
+        left = None if left is None else left - len(listed)
     return summary_means(store.summary())
 
 

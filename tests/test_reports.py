@@ -1,10 +1,14 @@
-"""Anomalies, drift, species frequencies and forest tuning against SQL and small made-up tables."""
+"""Anomalies, trends, drift, species reports and forest reports against SQL and small made-up tables."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from fieldbook.operators import drift, forest, species
+from fieldbook.operators import climate as readings
+from fieldbook.operators import drift, forest, importance, species
 from fieldbook.plans import checklists, climate
 from fieldbook.sources.checklists import checklist_records
 from tests.conftest import duck, same_rows
@@ -14,6 +18,8 @@ from tests.conftest import duck, same_rows
 def test_reports_equal_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     for build, sql in ((climate.temperature_anomaly_job, climate.TEMPERATURE_ANOMALY_SQL),
+                       (climate.station_trend_job, climate.STATION_TREND_SQL),
+                       (checklists.species_association_job, checklists.SPECIES_ASSOCIATION_SQL),
                        (checklists.feature_drift_report, checklists.FEATURE_DRIFT_SQL),
                        (checklists.species_frequency_job, checklists.SPECIES_FREQUENCY_SQL)):
         same_rows(build(spark, data_dir).collect(), duck(data_dir, sql), places=7)
@@ -56,3 +62,49 @@ def test_tuning_saves_the_chosen_forest(spark, sf001, scratch):
     model = forest.load_model(f"{scratch}/model")
     assert model.getMaxDepth() == chosen[0].max_depth
     assert spark.read.parquet(f"{scratch}/report").first() == forest.accuracy(forest.hard_vote(model, validation, keep=("label",))).first()
+
+
+def test_trend_ignores_seasons_gaps_and_odd_years(spark):
+    # Made-up means: January rises by 2 a year but for one odd year, July by 2 from another level.
+    january = [("s", "TMAX", y, 1, 2.0 * y + (500 if y == 2003 else 0)) for y in (2000, 2001, 2003, 2007, 2008)]
+    july = [("s", "TMAX", y, 7, 2.0 * y + 300) for y in (1999, 2004)]
+    alone = [("s", "TMIN", 2000, 1, 5.0), ("s", "TMIN", 2001, 2, 5.0)]
+    monthly = spark.createDataFrame(january + july + alone, "station_id string, element string, year int, month int, mean double")
+    assert [tuple(r) for r in readings.station_trends(monthly).collect()] == [("s", "TMAX", 1999, 2008, 11, 20.0)]
+    assert readings.station_trends(monthly.limit(0)).count() == 0
+
+
+def test_associations_leave_out_unknown_counts(spark):
+    lines = _lines(spark, {19: "X", 954: 2}, {19: 1, 954: "?"}, {19: 0, 954: 1}, {19: 3}, {2: "LATITUDE", 19: 5, 954: 5}, {"width": 20, 19: 4})
+    assert [tuple(r) for r in species.species_associations(lines).collect()] == [(19, 954, 3, 2, 2, 1, 0.75)]
+    assert species.species_associations(lines.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 12, 97])
+def test_shuffled_values_are_dealt_once(spark, n_rows):
+    rows = [(float(k % 2), [float(k)] * 65) for k in range(n_rows)]
+    points = (spark.createDataFrame(rows, "label double, values array<double>").repartition(3)
+              .select("label", forest.feature_vector(F.col("values"))).checkpoint(eager=True))
+    dealt = importance.with_dealt_values(points, n_rows).collect()
+    assert sorted(r.own[0] for r in dealt) == list(range(n_rows))
+    for slot in range(65):
+        assert sorted(r.dealt[slot] for r in dealt) == list(range(n_rows))
+    if n_rows == 97:
+        assert sum(r.dealt[0] == r.own[0] for r in dealt) < 97 and len({tuple(r.dealt[k] for r in dealt) for k in range(65)}) > 60
+
+
+def test_importance_finds_the_features_that_decide(spark):
+    # Made-up points: slot 0 is the label, slot 1 never changes, the others are noise.
+    draw = random.Random(5)
+    rows = [(float(k % 2), [float(k % 2), 3.0] + [0.0 if s in forest.CATEGORICAL_SLOTS else draw.random() for s in range(2, 65)])
+            for k in range(400)]
+    points = (spark.createDataFrame(rows, "label double, values array<double>")
+              .select("label", forest.feature_vector(F.col("values"))).checkpoint(eager=True))
+    model = forest.train_forest(points, num_trees=15, max_depth=4)
+    found = {r.slot: r for r in importance.feature_importance(model, points).collect()}
+    assert [found[s].field for s in range(65)] == list(forest.FEATURE_FIELDS) and {r.n for r in found.values()} == {400}
+    right = forest.accuracy(forest.hard_vote(model, points, keep=("label",))).first().accuracy
+    assert {r.accuracy for r in found.values()} == {right}
+    assert found[0].loss == max(r.loss for r in found.values()) > 0.1 and found[1].loss == found[3].loss == 0
+    nothing = importance.feature_importance(model, points.limit(0)).collect()
+    assert sorted(tuple(r) for r in nothing) == [(s, f, 0, None, None, None) for s, f in enumerate(forest.FEATURE_FIELDS)]

@@ -32,6 +32,14 @@ def test_incremental_means_survive_stops(spark, sf001, scratch):
     same_rows(again, done)
 
 
+def test_files_are_listed_once_for_many_commits(spark, sf001, scratch, monkeypatch):
+    obs = spark.read.parquet(f"{sf001}/observations.parquet")
+    list_files, listed = incremental.pending_files, []
+    monkeypatch.setattr(incremental, "pending_files", lambda *a: listed.append(list_files(*a)) or listed[-1])
+    incremental.apply_new_files(obs, f"{scratch}/store", files_per_commit=9)
+    assert len(listed) == 2 and len(listed[0]) > 9 and not listed[1]
+
+
 def test_resumable_pagerank(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/page_lines.parquet")
     work = scratch + "/rank"
