@@ -157,3 +157,7 @@ def test_soft_vote_after_observed_metrics_in_the_session(spark, sf001, scratch):
     fitted = plans.fit_forest(spark.read.parquet(f"{sf001}/checklist_lines.parquet"), scratch + "/m")
     soft = forest.soft_vote(fitted.model, fitted.validation, keep=("id", "label")).collect()
     assert len(soft) == fitted.validation.count()
+
+
+def test_node_statistics_of_four_tasks_fit_an_executor_beside_the_rows():
+    assert 4 * forest.MAX_MEMORY_MB <= 512
