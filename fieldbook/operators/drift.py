@@ -11,7 +11,12 @@ from fieldbook.operators.forest import CATEGORICAL_SLOTS, FEATURE_FIELDS, UNKNOW
 
 
 def feature_values(records: DataFrame) -> DataFrame:
-    """(slot, value, unknown) for every feature of every record (id, fields)."""
+    """(slot, value, unknown) for every feature of every record (id, fields).
+
+    The fields pass through a generator of their own: an expression that makes them
+    would otherwise run again for every single feature.
+    """
+    records = records.select("id", F.explode(F.array("fields")).alias("fields"))
     unknown = F.array(*[F.get("fields", f) == UNKNOWN for f in FEATURE_FIELDS])
     cells = records.select(F.arrays_zip(checked_features(F.col("id"), F.col("fields")).alias("value"), unknown.alias("unknown")).alias("cells"))
     return cells.select(F.posexplode("cells").alias("slot", "cell")).select("slot", "cell.value", "cell.unknown")

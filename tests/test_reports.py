@@ -40,6 +40,13 @@ def test_unknown_counts_and_months(spark):
     assert rows[19, None] == ("a", 0, 0, None) and rows[954, None] == ("0", 1, 0, 0.0)
 
 
+def test_drift_splits_a_line_once(spark):
+    """Splitting a line of a thousand fields for each of 65 features takes most of the time."""
+    cells = drift.feature_values(checklist_records(_lines(spark, {2: 7, 12: "?"})))
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert {r.slot for r in cells.filter("unknown").collect()} == {5}
+
+
 def test_drift_without_records_on_one_side(spark):
     records = checklist_records(_lines(spark, {2: 4}, {2: "?"}))
     stored = lambda rows: rows.checkpoint(eager=True)
