@@ -124,9 +124,13 @@ def related_pages(adjacency: DataFrame, stored: Stored, k: int = RELATED) -> Dat
     found so far then bounds what is still worth comparing: sets that share two
     sources or more, where enough of each set lies in sources with at least as many
     links as the one that brings them together.
+
+    Pages are compared by numbers in the order of their names, since pairs move
+    between tasks far more often than names are needed.
     """
-    own = adjacency.select("page").distinct()
-    sources = stored(link_sources(adjacency).join(own, "page"))
+    names = stored(adjacency.select("page").distinct().orderBy("page").select("page", F.monotonically_increasing_id().alias("number")))
+    listed = adjacency.join(names, "page").select(F.col("number").alias("source"), F.explode("links").alias("page"))
+    sources = stored(listed.join(names, "page").select(F.col("number").alias("page"), "source").distinct())
     pages, shown = (stored(x) for x in _classes(sources, k))
     links = stored(sources.join(shown.select(F.col("class").alias("page"), "size"), "page").withColumnRenamed("page", "class"))
 
@@ -168,7 +172,10 @@ def related_pages(adjacency: DataFrame, stored: Stored, k: int = RELATED) -> Dat
     lists = others.unionByName(twins).groupBy("class").agg(F.slice(F.array_sort(F.flatten(F.collect_list("entries"))), 1, k + 1).alias("entries"))
     named = pages.join(lists, "class").select("page", F.posexplode(F.slice(
         F.filter("entries", lambda e: e["related"] != F.col("page")), 1, k)).alias("position", "entry"))
-    return named.select("page", (F.col("position") + 1).alias("position"), "entry.related", "entry.n_shared", (-F.col("entry.less")).alias("score"))
+    numbered = named.select(F.col("page").alias("number"), (F.col("position") + 1).alias("position"), F.col("entry.related").alias("other"),
+                            "entry.n_shared", (-F.col("entry.less")).alias("score"))
+    return (numbered.join(names, "number").join(names.select(F.col("page").alias("related"), F.col("number").alias("other")), "other")
+            .select("page", "position", "related", "n_shared", "score"))
 
 
 # ------------------------------------------------------------ repairs

@@ -77,6 +77,14 @@ def test_related_pages_equal_all_pairs(web, k):
     assert sorted(map(tuple, navigation.related_pages(adjacency, _stored, k).collect())) == _related(rows, k)
 
 
+def test_related_pages_are_compared_by_number(spark):
+    """Page names would make up most of what moves between tasks."""
+    adjacency = spark.createDataFrame([("A", ["B", "C"]), ("B", ["C", "A"]), ("C", ["A", "B", "C"])], "page string, links array<string>")
+    kept = []
+    navigation.related_pages(adjacency, lambda rows: kept.append(rows) or _stored(rows))
+    assert [name for rows in kept for name, kind in rows.dtypes if "string" in kind] == ["page"]
+
+
 def test_repairs_fold_case_and_underscores(spark):
     rows = [("A_b", ["a b", "a  b", "A_B", "Éa_"]), ("A B", ["a b", "x"]), ("éa ", ["A_b"]), ("éa ", [])]
     found = navigation.link_repairs(spark.createDataFrame(rows, "page string, links array<string>")).collect()
